@@ -233,7 +233,7 @@ def _hard_clip(cigar: Column) -> Column:
 
 
 def format_sam(records: DataFrame, reads: DataFrame, xa: DataFrame | None, key: list[str] = READ_KEY,
-               soft_clip_supplementary: bool = False) -> DataFrame:
+               soft_clip_supplementary: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """SAM rows of selected records plus one unmapped row for each read without a
     record: key, qname, flag, rname, pos, mapq, cigar, rnext, pnext, tlen, seq, qual,
     tag_list (ordered TAG:TYPE:VALUE strings) and tags (map), plus is_rev / rb / re /
@@ -271,7 +271,7 @@ def format_sam(records: DataFrame, reads: DataFrame, xa: DataFrame | None, key:
         *key, "qname", (F.when(F.col("is_rev"), 16).otherwise(0) + F.when(supp, 2048).otherwise(0)).alias("flag"),
         F.col("contig").alias("rname"), (F.col("rb") + 1).alias("pos"), "mapq", cigar.alias("cigar"),
         F.lit("*").alias("rnext"), F.lit(0).alias("pnext"), F.lit(0).alias("tlen"), seq_out.alias("seq"), qual_out.alias("qual"),
-        tags.alias("tag_list"), "is_rev", "rb", "re", "score", "kind", "nth")
+        tags.alias("tag_list"), "is_rev", "rb", "re", "score", "kind", "nth", *carry)
     unmapped_reads = reads.join(records.select(*key).distinct(), key, "left_anti")
     unm = unmapped_reads.select(
         *key, F.col("name").alias("qname"), F.lit(4).alias("flag"), F.lit("*").alias("rname"), F.lit(0).alias("pos"),
@@ -279,7 +279,8 @@ def format_sam(records: DataFrame, reads: DataFrame, xa: DataFrame | None, key:
         F.lit(0).alias("tlen"), "seq", F.coalesce("qual", F.lit("*")).alias("qual"),
         F.array_compact(F.array(F.when(F.col("read_group").isNotNull(), F.concat(F.lit("RG:Z:"), F.col("read_group"))))).alias("tag_list"),
         F.lit(False).alias("is_rev"), F.lit(None).cast("int").alias("rb"), F.lit(None).cast("int").alias("re"),
-        F.lit(None).cast("int").alias("score"), F.lit("unmapped").alias("kind"), F.lit(1).alias("nth"))
+        F.lit(None).cast("int").alias("score"), F.lit("unmapped").alias("kind"), F.lit(1).alias("nth"),
+        *[F.lit(None).alias(c) for c in carry])
     out = mapped.unionByName(unm)
     return out.withColumn("flag", F.col("flag").cast("int")).withColumn("pos", F.col("pos").cast("int")) \
         .withColumn("mapq", F.col("mapq").cast("int")).withColumn("pnext", F.col("pnext").cast("int")) \

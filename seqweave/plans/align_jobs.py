@@ -77,3 +77,90 @@ def align_mem_single(spark: SparkSession, root: str) -> DataFrame:
     supplementary rows for split hits, XA/SA tags, mapping qualities and read groups."""
     reads = fastq_reads(spark, root, ["single"])
     return mem_records(reads, Genome(spark, root)).select(*SAM_COLUMNS)
+
+
+def _paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
+    """SAM rows for reads carrying pair_path, pair_id and mate (1, 2, or 0 for a read
+    without a mate)."""
+    from ..operators import pairing as P
+    reads = cut_lineage(reads)
+    marked = aligned_regions(reads, genome, o)
+    m1, m2 = P.pair_candidates(marked, reads)
+    model = cut_lineage(P.insert_model(m1, m2))
+    pairs = P.best_pairs(m1, m2, model, o)
+    rec = P.apply_pairing(M.select_records(marked, o), marked, reads, pairs, o)
+    sam = M.format_sam(rec, reads, M.alternative_tags(marked, o), carry=("proper",))
+    return P.pair_flags(sam, reads)
+
+
+def mate_file_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of two-file pairs with their pair key: mate 1 files name the pair."""
+    latest = I.manifest_latest(spark, root)
+    pairs = R.mate_file_pairs(latest)
+    reads = fastq_reads(spark, root, ["paired"])
+    r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("pair_path", F.col("path"))
+    r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), F.col("r1_path").alias("pair_path")), "path")
+    both = r1.unionByName(r2).withColumn("pair_id", F.col("read_id"))
+    return both.withColumn("mate", F.col("mate").cast("int"))
+
+
+def interleaved_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of interleaved files with pair keys from neighbouring equal names."""
+    reads = fastq_reads(spark, root, ["interleaved"])
+    split = R.split_interleaved(reads)
+    return reads.drop("mate").join(split, KEY).withColumn("pair_path", F.col("path"))
+
+
+def align_mem_paired(spark: SparkSession, root: str) -> DataFrame:
+    """Paired reads from two mate files aligned with the MEM algorithm: insert-size
+    model per library, best pair of hits, proper-pair flags, pair MAPQ and mate
+    fields."""
+    return _paired_records(mate_file_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
+
+
+def align_mem_interleaved(spark: SparkSession, root: str) -> DataFrame:
+    """Interleaved paired files aligned with the MEM algorithm (neighbours with equal
+    names are mates; unmatched records are aligned as single reads)."""
+    return _paired_records(interleaved_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
+
+
+def align_long_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Long noisy reads (FASTA with numeric QUAL files) aligned with the MEM algorithm
+    under the long-read preset (k 17, low gap and mismatch costs, no clipping penalty),
+    giving split hits as supplementary rows."""
+    from . import read_jobs
+    lr = read_jobs.qual_to_fastq(spark, root)
+    latest = I.manifest_latest(spark, root).select("path", "read_group")
+    reads = lr.select("path", F.col("record").alias("read_id"), "name", F.upper("seq").alias("seq"), "qual").join(latest, "path")
+    reads = reads.withColumn("seq", F.regexp_replace("seq", "[^ACGT]", "N"))
+    o = M.LONG_READ
+    return mem_records(reads, Genome(spark, root, k=o.min_seed_len), o).select(*SAM_COLUMNS)
+
+
+def remap_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """Reads recovered from earlier SAM alignments (mate 1, mate 2 and unpaired rows,
+    reverse strand undone) realigned with the MEM algorithm, keeping their read groups,
+    with ALT hits lifted to the primary assembly (lifted_rname, lifted_pos)."""
+    from ..operators import alignments as A
+    from ..operators import alt as ALT
+    rec = I.sam_records(spark, root)
+    parts = [A.alignments_to_reads(rec, w) for w in (1, 2, 0)]
+    recovered = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    recovered = recovered.withColumn("read_id", F.xxhash64("qname", "mate")) \
+        .withColumn("seq", F.regexp_replace(F.upper("seq"), "[^ACGT]", "N"))
+    reads = recovered.select("path", "read_id", F.col("qname").alias("name"), "seq", "qual", "read_group",
+                             F.col("path").alias("pair_path"), F.xxhash64("qname").alias("pair_id"), "mate",
+                             F.lit(None).cast("string").alias("library"))
+    reads = reads.withColumn("library", F.coalesce("read_group", F.lit("")))
+    genome = Genome(spark, root)
+    sam = _paired_records(reads, genome)
+    amap, _ = I.alt_map(spark, root)
+    blocks = ALT.alt_blocks(amap)
+    hits = sam.where(F.col("rb").isNotNull()).select(
+        "path", F.col("read_id").alias("line_no"), "qname", F.col("rname").alias("alt"), F.col("rb").alias("alt_start"),
+        F.col("re").alias("alt_end"), "is_rev").join(genome.alt.withColumnRenamed("contig", "alt").select("alt"), "alt", "left_semi")
+    lifted = ALT.lift_hits(hits, blocks).select("path", F.col("line_no").alias("read_id"), F.col("alt").alias("rname"),
+                                                 F.col("alt_start").alias("rb"), F.col("rname").alias("lifted_rname"),
+                                                 (F.col("lifted_start") + 1).alias("lifted_pos"))
+    out = sam.join(lifted, ["path", "read_id", "rname", "rb"], "left")
+    return out.select(*SAM_COLUMNS, "lifted_rname", "lifted_pos")
