@@ -84,7 +84,8 @@ def kmer_positions(tiles_df: DataFrame, k: int = 19, width: int = TILE) -> DataF
     Each position is emitted by the one tile that owns its start."""
     n = F.length("seq")
     owned = F.least(F.lit(width), n - k + 1)
-    t = tiles_df.where(n >= k)
+    from ..session import spread
+    t = spread(tiles_df.where(n >= k), "contig", "tile")
     t = t.select("contig", "corder", "tstart", "seq",
                  F.explode(F.sequence(F.lit(0), (owned - 1).cast("int"))).alias("i"))
     sub = F.substring("seq", F.col("i") + 1, k)

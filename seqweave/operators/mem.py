@@ -44,7 +44,7 @@ class MemOptions:
 
 LONG_READ = MemOptions(match=1, mismatch=1, gap_open=1, gap_ext=1, clip=0, min_seed_len=17, min_score=40)
 
-REGION_SCHEMA = "q_beg int, q_end int, r_beg int, r_end int, score int, cigar string"
+REGION_SCHEMA = "q_beg int, q_end int, r_beg int, r_end int, score int, cigar string, nm int, md string"
 
 
 def _extend_udf(o: MemOptions):
@@ -52,9 +52,9 @@ def _extend_udf(o: MemOptions):
     def extend(q: pd.Series, r: pd.Series, dlo: pd.Series, dhi: pd.Series) -> pd.DataFrame:
         res = align_batch(list(q), [x or "" for x in r], [int(x) for x in dlo], [int(x) for x in dhi],
                           o.match, o.mismatch, o.gap_open, o.gap_ext, o.clip, o.clip)
-        rows = [(x["q_beg"], x["q_end"], x["r_beg"], x["r_end"], x["score"], x["cigar"]) if x else
-                (None, None, None, None, None, None) for x in res]
-        return pd.DataFrame(rows, columns=["q_beg", "q_end", "r_beg", "r_end", "score", "cigar"])
+        cols = ["q_beg", "q_end", "r_beg", "r_end", "score", "cigar", "nm", "md"]
+        rows = [tuple(x[c] for c in cols) if x else (None,) * len(cols) for x in res]
+        return pd.DataFrame(rows, columns=cols)
     return extend
 
 
@@ -80,19 +80,36 @@ def extend_chains(chains: DataFrame, reads: DataFrame, tiles: DataFrame, contig_
                        lambda a, b: F.when((a == b) & (a != "N"), 0).when((a == "N") | (b == "N"), 1).otherwise(2))
     ch = ch.withColumn("diffs", F.when((F.col("dmin") == F.col("dmax")) & (F.col("dmin") >= 0) &
                                        (F.col("dmin") + F.col("rlen") <= F.col("clen")), diffs))
+    # Both branches below read the candidates; materialise them once.
+    from ..session import cut_lineage
+    ch = cut_lineage(ch)
     n_bad = F.size(F.filter("diffs", lambda x: x > 0))
     fast = F.col("diffs").isNotNull() & (n_bad <= 1)
+    # MD of an ungapped hit: runs of matches separated by the genome base at each mismatch.
+    pairs = F.arrays_zip(F.col("diffs").alias("d"), F.split(straight, "").alias("g"))
+    md_fold = F.aggregate(pairs, F.struct(F.lit(0).alias("run"), F.lit("").alias("md")),
+                          lambda acc, x: F.when(x["d"] == 0, F.struct((acc["run"] + 1).alias("run"), acc["md"].alias("md")))
+                          .otherwise(F.struct(F.lit(0).alias("run"), F.concat(acc["md"], acc["run"].cast("string"), x["g"]).alias("md"))))
     fa = ch.where(fast).select(
         *rid, "contig", "corder", "is_rev", "rlen", "frac_rep", "wlo",
         F.lit(0).alias("q_beg"), F.col("rlen").alias("q_end"), off.alias("r_beg"), (off + F.col("rlen")).alias("r_end"),
         F.aggregate("diffs", F.lit(0), lambda acc, x: acc + F.when(x == 0, o.match).when(x == 1, -1).otherwise(-o.mismatch)).alias("score"),
-        F.concat(F.col("rlen").cast("string"), F.lit("M")).alias("core"), F.lit(True).alias("ungapped"))
+        F.concat(F.col("rlen").cast("string"), F.lit("M")).alias("core"), n_bad.alias("nm"),
+        F.concat(md_fold["md"], md_fold["run"].cast("string")).alias("md"), F.lit(True).alias("ungapped"))
     slow = ch.where(~fast)
-    dlo = F.col("dmin") - o.band - F.col("wlo")
-    dhi = F.col("dmax") + o.band - F.col("wlo")
+    # On a single diagonal, a gap of length g costs open + g*extend and can only pay off
+    # if the mismatches it removes are worth more, so the band shrinks to that bound.
+    gain = F.aggregate(F.coalesce(F.col("diffs"), F.array().cast("array<int>")), F.lit(0),
+                       lambda acc, x: acc + F.when(x == 2, o.match + o.mismatch).when(x == 1, o.match + 1).otherwise(0))
+    bw = F.when(F.col("diffs").isNotNull(),
+                F.least(F.lit(o.band), F.greatest(gain - o.gap_open - o.gap_ext, F.lit(0)) + 1)).otherwise(F.lit(o.band))
+    dlo = F.col("dmin") - bw - F.col("wlo")
+    dhi = F.col("dmax") + bw - F.col("wlo")
+    from ..session import spread
+    slow = spread(slow, *rid, factor=2)
     sl = slow.withColumn("al", _extend_udf(o)(F.col("sseq"), F.col("ref_seq"), dlo, dhi)).where(F.col("al.score").isNotNull())
     sl = sl.select(*rid, "contig", "corder", "is_rev", "rlen", "frac_rep", "wlo", "al.q_beg", "al.q_end", "al.r_beg",
-                   "al.r_end", "al.score", F.col("al.cigar").alias("core"), F.lit(False).alias("ungapped"))
+                   "al.r_end", "al.score", F.col("al.cigar").alias("core"), "al.nm", "al.md", F.lit(False).alias("ungapped"))
     reg = fa.unionByName(sl)
     qb = F.when(F.col("is_rev"), F.col("rlen") - F.col("q_end")).otherwise(F.col("q_beg"))
     qe = F.when(F.col("is_rev"), F.col("rlen") - F.col("q_beg")).otherwise(F.col("q_end"))
@@ -100,7 +117,8 @@ def extend_chains(chains: DataFrame, reads: DataFrame, tiles: DataFrame, contig_
     clip_r = F.when(F.col("q_end") < F.col("rlen"), F.concat((F.col("rlen") - F.col("q_end")).cast("string"), F.lit("S"))).otherwise(F.lit(""))
     return reg.select(*rid, "contig", "corder", "is_rev", "rlen", "frac_rep", qb.cast("int").alias("qb"), qe.cast("int").alias("qe"),
                       (F.col("wlo") + F.col("r_beg")).cast("int").alias("rb"), (F.col("wlo") + F.col("r_end")).cast("int").alias("re"),
-                      F.col("score").cast("int").alias("score"), F.concat(clip_l, "core", clip_r).alias("cigar"), "ungapped")
+                      F.col("score").cast("int").alias("score"), F.concat(clip_l, "core", clip_r).alias("cigar"),
+                      F.col("nm").cast("int").alias("nm"), "md", "ungapped")
 
 
 def dedup_regions(regions: DataFrame, key: list[str] = READ_KEY) -> DataFrame:
@@ -159,7 +177,9 @@ def mark_primary(regions: DataFrame, o: MemOptions = MemOptions(), key: list[str
 
     h = F.xxhash64(*key, "contig", "rb", "is_rev")
     info = F.struct("chain_id", "score", "qb", "qe", "is_alt", h.alias("h"))
-    m = regions.groupBy(*key).agg(F.collect_list(info).alias("rs")).select(*key, F.explode(mark("rs")).alias("m"))
+    from ..session import spread
+    grouped = spread(regions.groupBy(*key).agg(F.collect_list(info).alias("rs")), *key)
+    m = grouped.select(*key, F.explode(mark("rs")).alias("m"))
     m = m.select(*key, "m.*")
     return regions.join(m, [*key, "chain_id"])
 

@@ -54,7 +54,6 @@ def aligned_regions(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOpt
     reg = cut_lineage(M.extend_chains(ch, reads, genome.tiles, genome.lengths, o))
     reg = M.dedup_regions(reg)
     reg = reg.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
-    reg = cut_lineage(M.with_nm_md(reg, reads, genome.tiles))
     return cut_lineage(M.mark_primary(reg, o))
 
 

@@ -58,3 +58,12 @@ def cut_lineage(df, spark: SparkSession | None = None):
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+def spread(df, *cols, factor: int = 4):
+    """Repartition ``df`` by ``cols`` into ``factor`` x the cluster's default parallelism
+    partitions.  Used before CPU-heavy steps (explodes, Arrow batches), where adaptive
+    coalescing of a small shuffle would otherwise leave most cores idle; an explicit
+    partition count is kept by the planner."""
+    n = df.sparkSession.sparkContext.defaultParallelism * factor
+    return df.repartition(n, *cols)
