@@ -149,3 +149,28 @@ def sam_header_lines(spark: SparkSession, root: str, read_group: str | None = No
     contigs = I.genome_records(spark, root).join(
         _alt_contigs(spark, root).withColumn("is_alt", F.lit(True)), "name", "left")
     return header_lines(contigs, rg, program, command_line)
+
+
+def _exon_hits(spark: SparkSession, root: str) -> DataFrame:
+    rec, head, _ = sam.parse_sam(lines(spark, root, "exon_hit_lines"))
+    return H.exon_hits(rec, sam.parse_headers(head))
+
+
+def perfect_alleles(spark: SparkSession, root: str) -> DataFrame:
+    """HLA alleles whose primary exons are covered by error-free hits, per sample and
+    gene, with the contigs that disagree with them."""
+    return H.perfect_alleles(_exon_hits(spark, root))
+
+
+def call_hla_genotypes(spark: SparkSession, root: str) -> DataFrame:
+    """Best allele pairs per sample and gene from exon hit costs."""
+    return H.call_genotypes(_exon_hits(spark, root))
+
+
+def hla_typing(spark: SparkSession, root: str) -> DataFrame:
+    """HLA typing per sample: contigs selected on exons, then the best allele pairs from
+    the exon hits on those contigs only."""
+    chosen = select_contigs_on_exons(spark, root).select(
+        H.sample_of_path().alias("sample"), F.col("qname").alias("contig"))
+    hits = _exon_hits(spark, root).join(chosen, ["sample", "contig"], "left_semi")
+    return H.call_genotypes(hits)

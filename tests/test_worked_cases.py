@@ -77,3 +77,16 @@ def test_insert_quantiles(spark):
     r = A.insert_size_model(df).first()
     assert (r.p25, r.p50, r.p75, r.n) == (4, 7, 10, 12)
     assert r.failed is False
+
+
+def test_genotype_prefers_the_pair_that_explains_each_contig(spark):
+    from seqweave.operators.hla import call_genotypes
+    # Made-up exon hits: allele X fits contig c1 exactly, allele Y fits contig c2 exactly.
+    rows = []
+    for allele, contig, cost in [("X", "c1", 0), ("X", "c2", 4), ("Y", "c1", 5), ("Y", "c2", 0), ("Z", "c1", 3), ("Z", "c2", 3)]:
+        for exon in (2, 3):
+            rows.append(("s", "G", allele, exon, contig, cost, 200, cost == 0))
+    hits = spark.createDataFrame(rows, "sample string, gene string, allele string, exon int, contig string, cost int, "
+                                       "aligned int, error_free boolean")
+    top = call_genotypes(hits).where("rank = 1").collect()
+    assert [(r.allele1, r.allele2, r.total_cost) for r in top] == [("X", "Y", 0)]
