@@ -163,3 +163,38 @@ def remap_alignments(spark: SparkSession, root: str) -> DataFrame:
                                                  (F.col("lifted_start") + 1).alias("lifted_pos"))
     out = sam.join(lifted, ["path", "read_id", "rname", "rb"], "left")
     return out.select(*SAM_COLUMNS, "lifted_rname", "lifted_pos")
+
+
+def _backtrack_inputs(spark: SparkSession, root: str):
+    from ..operators import backtrack as B
+    reads = R.normalize_reads(I.reads_with_delivery(spark, root), backtrack=True)
+    reads = reads.where((F.col("layout") == "single") | (F.col("quality_offset") == 64))
+    reads = cut_lineage(reads.withColumn("seq", F.regexp_replace(F.upper("seq"), "[^ACGT]", "N")))
+    tiles = cut_lineage(I.genome_tiles(spark, root))
+    kmers = cut_lineage(G.kmer_positions(tiles, B.PIECE_K))
+    return reads, tiles, kmers, B.budget_table(spark)
+
+
+def bounded_edit_hits(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end placements of single-end and old-style short reads within the
+    length-dependent budget of differences (at most one gap)."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    return B.bounded_hits(reads, tiles, kmers, budget)
+
+
+def pick_backtrack_hit(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen backtrack hit per read with best/other hit counts and MAPQ."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
+    return B.pick_hit(hits, reads, budget)
+
+
+def backtrack_insert_model(spark: SparkSession, root: str) -> DataFrame:
+    """Insert statistics for backtrack pairing of old-style mate files."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    picked = B.pick_hit(cut_lineage(B.bounded_hits(reads, tiles, kmers, budget)), reads, budget)
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
+    return B.insert_model(picked, reads, pairs)
