@@ -198,3 +198,16 @@ def backtrack_insert_model(spark: SparkSession, root: str) -> DataFrame:
     picked = B.pick_hit(cut_lineage(B.bounded_hits(reads, tiles, kmers, budget)), reads, budget)
     pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
     return B.insert_model(picked, reads, pairs)
+
+
+def align_backtrack_single(spark: SparkSession, root: str) -> DataFrame:
+    """Single-end short reads aligned by bounded-edit search: one chosen hit per read
+    with backtrack MAPQ, the gap refined by an end-to-end banded alignment, and
+    XT/X0/X1/XM/XO/XG/NM/MD tags."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    reads = reads.where(F.col("layout") == "single")
+    hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
+    picked = cut_lineage(B.pick_hit(hits, reads, budget))
+    return B.to_sam(picked, reads, tiles, budget).select(
+        "path", "read_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual", "tags")
