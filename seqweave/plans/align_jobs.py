@@ -211,3 +211,77 @@ def align_backtrack_single(spark: SparkSession, root: str) -> DataFrame:
     picked = cut_lineage(B.pick_hit(hits, reads, budget))
     return B.to_sam(picked, reads, tiles, budget).select(
         "path", "read_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual", "tags")
+
+
+def _sw_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Long reads (FASTA with QUAL) and single-end FASTQ reads."""
+    from . import read_jobs
+    lr = read_jobs.qual_to_fastq(spark, root)
+    latest = I.manifest_latest(spark, root).select("path", "read_group")
+    long_reads = lr.select("path", F.col("record").alias("read_id"), "name",
+                           F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq"), "qual").join(latest, "path")
+    short = fastq_reads(spark, root, ["single"]).select("path", "read_id", "name", "seq", "qual", "read_group")
+    return long_reads.unionByName(short)
+
+
+def _sw_hits(spark: SparkSession, root: str):
+    from ..operators import sw as W
+    o = W.SW
+    reads = cut_lineage(_sw_reads(spark, root))
+    genome = Genome(spark, root, k=o.min_seed_len)
+    k = genome.k
+    m = S.exact_matches(S.read_kmers(reads, k), genome.kmers, k)
+    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    ch = cut_lineage(W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=o.band))))
+    reg = M.extend_chains(ch, reads, genome.tiles, genome.lengths, o)
+    reg = reg.join(ch.select(*KEY, "chain_id", "n_seeds"), [*KEY, "chain_id"]).where(F.col("score") >= o.min_score)
+    return reads, cut_lineage(reg), o
+
+
+def prune_weak_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of 15-base seeds left after pruning weak chains inside much stronger ones."""
+    from ..operators import sw as W
+    reads = _sw_reads(spark, root)
+    genome = Genome(spark, root, k=W.SW.min_seed_len)
+    m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
+    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    ch = W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=W.SW.band)))
+    return ch.select("path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "weight", "n_seeds")
+
+
+def local_sw_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Local-alignment hits of long and single-end reads from chains of short seeds."""
+    _, reg, _ = _sw_hits(spark, root)
+    return reg.select("path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "rb", "re", "score", "cigar", "n_seeds")
+
+
+def resolve_sw_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Local hits left after removing duplicates and read-overlapping weaker hits, with the
+    best loser's score."""
+    from ..operators import sw as W
+    _, reg, _ = _sw_hits(spark, root)
+    return W.resolve_overlaps(reg).select("path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "rb", "re",
+                                          "score", "xs", "rank")
+
+
+def sw_sam_records(spark: SparkSession, root: str) -> DataFrame:
+    """SAM rows of resolved local hits: the best hit primary, others supplementary, MAPQ
+    from the local-alignment formula, tags NM MD AS XS RG and XE (supporting seeds)."""
+    from ..operators import sw as W
+    reads, reg, o = _sw_hits(spark, root)
+    res = W.resolve_overlaps(reg)
+    rec = res.withColumn("mapq", W.sw_mapq(o)).withColumn("nth", F.col("rank") + 1) \
+        .withColumn("kind", F.when(F.col("rank") == 0, "primary").otherwise("supplementary")) \
+        .withColumn("sub", F.col("xs"))
+    sam = M.format_sam(rec, reads, None, soft_clip_supplementary=True, carry=("n_seeds",))
+    xe = F.when(F.col("n_seeds").isNotNull(), F.array(F.concat(F.lit("XE:i:"), F.col("n_seeds").cast("string"))))
+    sam = sam.withColumn("tag_list", F.concat(F.col("tag_list"), F.coalesce(xe, F.array().cast("array<string>"))))
+    sam = sam.withColumn("tags", F.map_from_entries(F.transform("tag_list", lambda t: F.struct(
+        F.substring_index(t, ":", 1).alias("k"), F.substring(t, 4, 1 << 30).alias("v")))))
+    return sam.select(*SAM_COLUMNS)
+
+
+def align_sw_single(spark: SparkSession, root: str) -> DataFrame:
+    """Long and single-end reads aligned by local alignment from short seeds: resolved
+    hits with XS and the local-alignment MAPQ, as SAM rows."""
+    return sw_sam_records(spark, root)
