@@ -285,3 +285,98 @@ def align_sw_single(spark: SparkSession, root: str) -> DataFrame:
     """Long and single-end reads aligned by local alignment from short seeds: resolved
     hits with XS and the local-alignment MAPQ, as SAM rows."""
     return sw_sam_records(spark, root)
+
+
+# Stages of the MEM aligner as reports over all FASTQ reads (single-read view).
+
+def _all_reads(spark: SparkSession, root: str) -> DataFrame:
+    return cut_lineage(R.normalize_reads(I.reads_with_delivery(spark, root)))
+
+
+def _filtered_chains(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
+    k = genome.k
+    m = S.exact_matches(S.read_kmers(reads, k), genome.kmers, k)
+    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    ch = CH.chain_weights(CH.chain_seeds(places))
+    ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
+    return cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
+
+
+REGION_COLUMNS = ["path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "rb", "re", "score", "cigar", "nm", "md"]
+
+
+def extend_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Aligned region (read span, genome span, score, CIGAR, NM, MD) of every kept chain."""
+    reads = _all_reads(spark, root)
+    genome = Genome(spark, root)
+    return M.extend_chains(_filtered_chains(reads, genome), reads, genome.tiles, genome.lengths).select(*REGION_COLUMNS)
+
+
+def dedup_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Regions left after removing near-identical regions of the same read."""
+    reads = _all_reads(spark, root)
+    genome = Genome(spark, root)
+    reg = cut_lineage(M.extend_chains(_filtered_chains(reads, genome), reads, genome.tiles, genome.lengths))
+    return M.dedup_regions(reg).select(*REGION_COLUMNS)
+
+
+def _marked(spark, root):
+    reads = _all_reads(spark, root)
+    genome = Genome(spark, root)
+    return reads, aligned_regions(reads, genome)
+
+
+def mark_primary_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Each read's regions ranked and marked primary (parent -1) or secondary to a better
+    overlapping hit, with sub, sub_n and ALT status."""
+    _, mk = _marked(spark, root)
+    return mk.select(*REGION_COLUMNS, "is_alt", "rank", "parent", "sub", "sub_n")
+
+
+def mem_mapping_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Mapping quality of every primary region from score, sub, sub_n and frac_rep."""
+    _, mk = _marked(spark, root)
+    return mk.where(F.col("parent") == -1).select("path", "read_id", "chain_id", "score", "sub", "sub_n",
+                                                  F.round("frac_rep", 6).alias("frac_rep"), M.mapping_quality().alias("mapq"))
+
+
+def select_records(spark: SparkSession, root: str) -> DataFrame:
+    """Regions that become SAM records: primary or supplementary, with MAPQ."""
+    _, mk = _marked(spark, root)
+    return M.select_records(mk).select("path", "read_id", "chain_id", "contig", "is_rev", "rb", "score", "kind", "mapq")
+
+
+def alternative_hit_tags(spark: SparkSession, root: str) -> DataFrame:
+    """XA lists (alternative hits) and SA lists (other parts of split reads) per record."""
+    reads, mk = _marked(spark, root)
+    rec = M.select_records(mk)
+    sam = M.format_sam(rec, reads, M.alternative_tags(mk))
+    return sam.where(F.col("kind") != "unmapped").select(
+        "path", "read_id", "rname", "pos", "flag", F.col("tags")["XA"].alias("xa"), F.col("tags")["SA"].alias("sa"))
+
+
+def format_sam_records(spark: SparkSession, root: str) -> DataFrame:
+    """SAM rows of every FASTQ read aligned one read at a time."""
+    reads = _all_reads(spark, root)
+    return mem_records(reads, Genome(spark, root)).select(*SAM_COLUMNS)
+
+
+def _pairs(spark, root):
+    from ..operators import pairing as P
+    reads = cut_lineage(mate_file_reads(spark, root))
+    genome = Genome(spark, root)
+    mk = aligned_regions(reads, genome)
+    m1, m2 = P.pair_candidates(mk, reads)
+    model = cut_lineage(P.insert_model(m1, m2))
+    return P.best_pairs(m1, m2, model)
+
+
+def pair_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Best pair of hits per read pair of the mate files, with pair score and whether it
+    beats the unpaired placement."""
+    return _pairs(spark, root).select("pair_path", "pair_id", "a_chain_id", "b_chain_id", "o", "proper")
+
+
+def pair_mapping_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Pair mapping quality of each read pair's chosen pair of hits."""
+    return _pairs(spark, root).select("pair_path", "pair_id", "proper", "pair_q")
