@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import functions as F
 
 from ..operators import reads as R
@@ -119,3 +121,28 @@ def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None
         j.where(~ok).write.mode("overwrite").parquet(rejects_out)
     return j.where(ok).select(F.col("fa_path").alias("path"), F.col("record").cast("long"), F.col("fa_name").alias("name"),
                               "seq", "qual")
+
+
+def merge_overlapping_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Read pairs of the mate files fused into one read where the mates overlap (mate 2
+    reverse-complemented), with consensus bases and qualities; otherwise the reason the
+    merge was refused (low_score, ambiguous, overhang_right, too_many_errors)."""
+    from ..functions.dna import reverse_complement
+    from ..functions.overlap import merge_pair
+    from ..session import spread
+
+    @pandas_udf("status string, seq string, qual string, offset int")
+    def merge(s1: pd.Series, q1: pd.Series, s2: pd.Series, q2: pd.Series) -> pd.DataFrame:
+        rows = [merge_pair(a, b, c, d) for a, b, c, d in zip(s1, q1, s2, q2)]
+        return pd.DataFrame(rows, columns=["status", "seq", "qual", "offset"])
+
+    latest = I.manifest_latest(spark, root)
+    reads = R.normalize_reads(I.reads_with_delivery(spark, root))
+    pairs = R.mate_file_pairs(latest)
+    m1 = reads.join(pairs.select(F.col("r1_path").alias("path"), "r2_path"), "path").select(
+        F.col("path").alias("r1_path"), "r2_path", "read_id", F.col("seq").alias("s1"), F.col("qual").alias("q1"))
+    m2 = reads.select(F.col("path").alias("r2_path"), "read_id", reverse_complement("seq").alias("s2"),
+                      F.reverse("qual").alias("q2"))
+    j = spread(m1.join(m2, ["r2_path", "read_id"]), "r1_path", "read_id", factor=2)
+    out = j.withColumn("m", merge("s1", "q1", "s2", "q2"))
+    return out.select("r1_path", "read_id", "m.status", "m.seq", "m.qual", "m.offset")

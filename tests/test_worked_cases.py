@@ -90,3 +90,13 @@ def test_genotype_prefers_the_pair_that_explains_each_contig(spark):
                                        "aligned int, error_free boolean")
     top = call_genotypes(hits).where("rank = 1").collect()
     assert [(r.allele1, r.allele2, r.total_cost) for r in top] == [("X", "Y", 0)]
+
+
+def test_merge_overlapping_pair():
+    from seqweave.functions.overlap import merge_pair
+    frag = "ACGTTGCAAGCTTACGGATCCATGCAAGGTTCAGTCCGATAGGCTTACGATCGGATACCATGACGTACG"  # made-up fragment
+    r1, r2c = frag[:50], frag[20:]
+    status, seq, qual, off = merge_pair(r1, "I" * 50, r2c, "5" * len(r2c))
+    assert (status, seq, off) == ("merged", frag, 20)
+    assert qual[:20] == "I" * 20 and qual[-5:] == "5" * 5
+    assert merge_pair("ACGT" * 5, "I" * 20, "TTTTTTTTTTTTTTTTTTTT", "I" * 20)[0] == "low_score"
