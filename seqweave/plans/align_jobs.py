@@ -380,3 +380,15 @@ def pair_hits(spark: SparkSession, root: str) -> DataFrame:
 def pair_mapping_quality(spark: SparkSession, root: str) -> DataFrame:
     """Pair mapping quality of each read pair's chosen pair of hits."""
     return _pairs(spark, root).select("pair_path", "pair_id", "proper", "pair_q")
+
+
+def backtrack_pair_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Best pair of backtrack hits per read pair of old-style mate files, by a cost with
+    an insert-size tail term, with shared mapping qualities."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
+    picked = cut_lineage(B.pick_hit(hits, reads, budget))
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
+    model = cut_lineage(B.insert_model(picked, reads, pairs))
+    return B.pair_hits(hits, picked, reads, pairs, model)
