@@ -110,3 +110,28 @@ def longest_cover_histogram(reads: DataFrame, smems: DataFrame, key: list[str] =
     hist = best.select(F.col("length").cast("long"), F.lit(1).alias("n_bases")).unionByName(zero)
     return hist.groupBy("length").agg(F.sum("n_bases").cast("long").alias("n_bases")).where(F.col("n_bases") > 0) \
         .select(F.col("length").cast("int"), "n_bases")
+
+
+RESEED_MIN_LEN = 28
+RESEED_MAX_OCC = 10
+
+
+def reseed(matches: DataFrame, smems: DataFrame, key: list[str] = READ_KEY, min_len: int = RESEED_MIN_LEN,
+           max_occ: int = RESEED_MAX_OCC) -> DataFrame:
+    """Second reseeding pass: for each super-maximal span of length >= ``min_len`` with
+    occ <= ``max_occ``, the shorter maximal-match spans of the same read that cover its
+    midpoint and occur more often than it.  A join within each read between the long rare
+    spans and the read's spans with their counts."""
+    spans = matches.groupBy(*key, "qb", "qe").agg(F.count(F.lit(1)).alias("occ"))
+    long_rare = smems.where(((F.col("qe") - F.col("qb")) >= min_len) & (F.col("occ") <= max_occ)).select(
+        *key, F.col("qb").alias("s_qb"), F.col("qe").alias("s_qe"), F.col("occ").alias("s_occ"),
+        F.floor((F.col("qb") + F.col("qe")) / 2).alias("mid"))
+    j = spans.join(long_rare, key).where(
+        (F.col("qb") <= F.col("mid")) & (F.col("mid") < F.col("qe")) &
+        ((F.col("qe") - F.col("qb")) < (F.col("s_qe") - F.col("s_qb"))) & (F.col("occ") > F.col("s_occ")))
+    # Keep the longest of them: spans contained in another qualifying span of the same parent go.
+    before = Window.partitionBy(*key, "s_qb", "s_qe").orderBy(F.col("qb"), F.col("qe").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    j = j.withColumn("cover", F.max("qe").over(before)).where(F.col("cover").isNull() | (F.col("cover") < F.col("qe")))
+    return j.select(*key, "qb", "qe", F.col("occ").cast("long"), F.col("s_qb").alias("parent_qb"),
+                    F.col("s_qe").alias("parent_qe"), F.col("s_occ").cast("long").alias("parent_occ"))

@@ -3,7 +3,9 @@ genome file plus the HLA allele contigs; contigs named in the ALT map are ALT)."
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import functions as F
 
 from ..operators import chains as CH
@@ -392,3 +394,50 @@ def backtrack_pair_hits(spark: SparkSession, root: str) -> DataFrame:
     pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
     model = cut_lineage(B.insert_model(picked, reads, pairs))
     return B.pair_hits(hits, picked, reads, pairs, model)
+
+
+RESCORE_FLANK = 50
+
+
+def rescore_long_read_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Seeds of long reads shorter than L = 1.1 x the preset's minimum chain weight (44),
+    with the local-alignment score of a window of 50 bases around each seed; a seed is kept
+    when that score reaches a x L.  Only reads with L <= 5% of their length are rescored;
+    other seeds are kept as they are."""
+    from ..functions.banded import align_batch
+    from ..functions.dna import reverse_complement
+    from ..session import spread
+    o = M.LONG_READ
+    min_len = int(1.1 * 40)
+
+    @pandas_udf("int")
+    def local_score(q: pd.Series, r: pd.Series, dlo: pd.Series, dhi: pd.Series) -> pd.Series:
+        res = align_batch(list(q), [x or "" for x in r], [int(x) for x in dlo], [int(x) for x in dhi],
+                          o.match, o.mismatch, o.gap_open, o.gap_ext, 0, 0)
+        return pd.Series([x["score"] if x else 0 for x in res])
+
+    from . import read_jobs
+    lr = read_jobs.qual_to_fastq(spark, root)
+    reads = cut_lineage(lr.select("path", F.col("record").alias("read_id"),
+                                  F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq")))
+    genome = Genome(spark, root, k=o.min_seed_len)
+    m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
+    places = cut_lineage(S.cap_repeats(S.smem_places(m, S.super_maximal(m))))
+    p = places.join(reads, KEY).withColumn("len", F.col("qe") - F.col("qb"))
+    check = (F.col("len") < min_len) & (F.lit(min_len) <= 0.05 * F.col("rlen"))
+    sseq = F.when(F.col("is_rev"), reverse_complement("seq")).otherwise(F.col("seq"))
+    sq0 = F.when(F.col("is_rev"), F.col("rlen") - F.col("qe")).otherwise(F.col("qb"))
+    p = p.withColumn("sq0", sq0).withColumn("w_q0", F.greatest(F.col("sq0") - RESCORE_FLANK, F.lit(0))) \
+        .withColumn("w_q1", F.least(F.col("sq0") + F.col("len") + RESCORE_FLANK, F.col("rlen"))) \
+        .withColumn("qwin", F.substring(sseq, F.col("w_q0") + 1, F.col("w_q1") - F.col("w_q0")))
+    p = p.withColumn("ref_start", F.greatest(F.col("rb") - RESCORE_FLANK, F.lit(0))) \
+        .withColumn("ref_end", F.col("rb") + F.col("len") + RESCORE_FLANK)
+    cid = [*KEY, "qb", "qe", "contig", "rb", "is_rev"]
+    to_check = p.where(check)
+    w = G.windows(to_check.select(*cid, "ref_start", "ref_end"), genome.tiles, cid)
+    c = spread(to_check.join(w, cid), *KEY, factor=2)
+    diag = (F.col("rb") - F.col("ref_start")) - (F.col("sq0") - F.col("w_q0"))
+    c = c.withColumn("sw_score", local_score("qwin", "ref_seq", diag - RESCORE_FLANK, diag + RESCORE_FLANK))
+    checked = c.select(*cid, "sw_score", (F.col("sw_score") >= o.match * min_len).alias("kept"))
+    rest = p.where(~check).select(*cid, F.lit(None).cast("int").alias("sw_score"), F.lit(True).alias("kept"))
+    return checked.unionByName(rest)
