@@ -441,3 +441,16 @@ def rescore_long_read_seeds(spark: SparkSession, root: str) -> DataFrame:
     checked = c.select(*cid, "sw_score", (F.col("sw_score") >= o.match * min_len).alias("kept"))
     rest = p.where(~check).select(*cid, F.lit(None).cast("int").alias("sw_score"), F.lit(True).alias("kept"))
     return checked.unionByName(rest)
+
+
+def rescue_mates(spark: SparkSession, root: str) -> DataFrame:
+    """Mates found by local alignment in the window implied by their partner's best hit
+    and the insert-size model, for pairs of the mate files without a proper placement."""
+    from ..operators import pairing as P
+    reads = cut_lineage(mate_file_reads(spark, root))
+    genome = Genome(spark, root)
+    mk = aligned_regions(reads, genome)
+    m1, m2 = P.pair_candidates(mk, reads)
+    model = cut_lineage(P.insert_model(m1, m2))
+    pairs = cut_lineage(P.best_pairs(m1, m2, model))
+    return P.rescue_mates(m1, m2, pairs, reads, model, genome.tiles, genome.lengths)
