@@ -454,3 +454,47 @@ def rescue_mates(spark: SparkSession, root: str) -> DataFrame:
     model = cut_lineage(P.insert_model(m1, m2))
     pairs = cut_lineage(P.best_pairs(m1, m2, model))
     return P.rescue_mates(m1, m2, pairs, reads, model, genome.tiles, genome.lengths)
+
+
+def align_backtrack_paired(spark: SparkSession, root: str) -> DataFrame:
+    """Old-style mate files aligned by bounded-edit search and paired: each mate takes its
+    hit from the best pair (else its own choice), with shared MAPQ, pair flags, RNEXT,
+    PNEXT and TLEN."""
+    from ..operators import alignments as A
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
+    r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("mate", F.lit(1)) \
+        .withColumn("r1_path", F.col("path"))
+    r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), "r1_path"), "path").withColumn("mate", F.lit(2))
+    reads = cut_lineage(r1.unionByName(r2))
+    hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
+    picked = cut_lineage(B.pick_hit(hits, reads, budget))
+    model = cut_lineage(B.insert_model(picked, reads, pairs))
+    best = cut_lineage(B.pair_hits(hits, picked, reads, pairs, model))
+    rmap = reads.select("path", "read_id", "mate", "r1_path")
+    chosen = best.select("r1_path", "read_id", F.lit(1).alias("mate"), "contig", F.col("is_rev1").alias("is_rev"),
+                         F.col("pos1").alias("pos"), F.col("mapq1").alias("mapq")).unionByName(
+        best.select("r1_path", "read_id", F.lit(2).alias("mate"), "contig", F.col("is_rev2").alias("is_rev"),
+                    F.col("pos2").alias("pos"), F.col("mapq2").alias("mapq")))
+    chosen = chosen.join(rmap, ["r1_path", "read_id", "mate"]).withColumn("proper", F.lit(True))
+    keep = picked.join(chosen.select("path", "read_id"), ["path", "read_id"], "left_anti").withColumn("proper", F.lit(False))
+    final = chosen.select("path", "read_id", "contig", "is_rev", "pos", "mapq", "proper").join(
+        picked.select("path", "read_id", "x0", "x1"), ["path", "read_id"]).unionByName(
+        keep.select("path", "read_id", "contig", "is_rev", "pos", "mapq", "proper", "x0", "x1"))
+    sam = B.to_sam(final.drop("proper"), reads, tiles, budget).join(final.select("path", "read_id", "proper"), ["path", "read_id"])
+    sam = sam.join(rmap, ["path", "read_id"])
+    flag = (F.col("flag") + A.PAIRED + F.when(F.col("mate") == 1, A.FIRST).otherwise(A.SECOND)
+            + F.when(F.col("proper"), A.PROPER).otherwise(0))
+    sam = sam.withColumn("flag", flag.cast("int"))
+    # Mate fields: the same rules as for existing paired alignments, keyed by pair.
+    typed = sam.select(F.col("r1_path").alias("path"), F.concat_ws(":", F.col("read_id").cast("string")).alias("qname"),
+                       "flag", "rname", "pos", "cigar")
+    mf = A.mate_fields(typed).select(F.col("path").alias("r1_path"), F.col("qname").cast("long").alias("read_id"), "mate",
+                                     F.col("rname").alias("m_rname"), F.col("pos").alias("m_pos"), F.col("flag").alias("m_flag"),
+                                     "rnext", "pnext", "tlen")
+    out = sam.drop("rnext", "pnext", "tlen").join(mf, ["r1_path", "read_id", "mate"], "left")
+    return out.select("path", "read_id", "qname", F.coalesce("m_flag", "flag").alias("flag"),
+                      F.coalesce("m_rname", "rname").alias("rname"), F.coalesce("m_pos", "pos").alias("pos"), "mapq", "cigar",
+                      F.coalesce("rnext", F.lit("*")).alias("rnext"), F.coalesce("pnext", F.lit(0)).alias("pnext"),
+                      F.coalesce("tlen", F.lit(0)).alias("tlen"), "seq", "qual", "tags")
