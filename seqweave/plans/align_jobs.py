@@ -498,3 +498,61 @@ def align_backtrack_paired(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("m_rname", "rname").alias("rname"), F.coalesce("m_pos", "pos").alias("pos"), "mapq", "cigar",
                       F.coalesce("rnext", F.lit("*")).alias("rnext"), F.coalesce("pnext", F.lit(0)).alias("pnext"),
                       F.coalesce("tlen", F.lit(0)).alias("tlen"), "seq", "qual", "tags")
+
+
+def _sw_pair_parts(spark: SparkSession, root: str):
+    """Resolved local hits of the mate files' reads with the pairing tables."""
+    from ..operators import pairing as P
+    from ..operators import sw as W
+    o = W.SW
+    reads = cut_lineage(mate_file_reads(spark, root))
+    genome = Genome(spark, root, k=o.min_seed_len)
+    m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
+    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    ch = cut_lineage(W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=o.band))))
+    reg = M.extend_chains(ch, reads, genome.tiles, genome.lengths, o)
+    reg = reg.join(ch.select(*KEY, "chain_id", "n_seeds"), [*KEY, "chain_id"]).where(F.col("score") >= o.min_score)
+    res = cut_lineage(W.resolve_overlaps(cut_lineage(reg)))
+    marked = res.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False))) \
+        .withColumn("parent", F.lit(-1)).withColumn("sub", F.col("xs"))
+    m1, m2 = P.pair_candidates(marked, reads)
+    model = cut_lineage(P.insert_model(m1, m2))
+    pairs = cut_lineage(P.best_pairs(m1, m2, model, o))
+    return reads, genome, marked, m1, m2, model, pairs, o
+
+
+def sw_pair_mates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of local hits of the mate files chosen with an insert-size model from
+    uniquely placed pairs, with any mate rescued by local alignment in the implied window."""
+    from ..operators import pairing as P
+    reads, genome, marked, m1, m2, model, pairs, o = _sw_pair_parts(spark, root)
+    rescued = P.rescue_mates(m1, m2, pairs, reads, model, genome.tiles, genome.lengths, o)
+    best_rescue = rescued.groupBy("pair_path", "pair_id").agg(F.max_by(F.struct(
+        "mate", "contig", "is_rev", "rb", "score"), "score").alias("r"))
+    out = pairs.join(best_rescue, ["pair_path", "pair_id"], "full_outer")
+    return out.select("pair_path", "pair_id", "a_chain_id", "b_chain_id", "o", F.coalesce("proper", F.lit(False)).alias("proper"),
+                      "pair_q", F.col("r.mate").alias("rescued_mate"), F.col("r.contig").alias("rescued_contig"),
+                      F.col("r.is_rev").alias("rescued_rev"), F.col("r.rb").alias("rescued_rb"),
+                      F.col("r.score").alias("rescued_score"))
+
+
+def align_sw_paired(spark: SparkSession, root: str) -> DataFrame:
+    """Mate files aligned by local alignment: proper pairs take their chosen hits as
+    primary with MAPQ max(own, min(pair MAPQ, own + 40)); other reads keep their resolved
+    hits; pair flags and mate fields as for paired alignments."""
+    from ..operators import pairing as P
+    from ..operators import sw as W
+    reads, genome, marked, m1, m2, model, pairs, o = _sw_pair_parts(spark, root)
+    rec = marked.withColumn("mapq", W.sw_mapq(o)).withColumn("nth", F.col("rank") + 1) \
+        .withColumn("kind", F.when(F.col("rank") == 0, "primary").otherwise("supplementary"))
+    rp = reads.select(*KEY, *P.PAIR, "mate")
+    chosen = pairs.where("proper").select(*P.PAIR, "pair_q", F.lit(1).alias("mate"), F.col("a_chain_id").alias("chain_id")) \
+        .unionByName(pairs.where("proper").select(*P.PAIR, "pair_q", F.lit(2).alias("mate"), F.col("b_chain_id").alias("chain_id")))
+    chosen = chosen.join(rp, [*P.PAIR, "mate"]).select(*KEY, "chain_id", "pair_q")
+    prim = rec.join(chosen, [*KEY, "chain_id"]).withColumn(
+        "mapq", F.greatest(F.col("mapq"), F.least(F.col("pair_q"), F.col("mapq") + 40)).cast("int")) \
+        .withColumn("nth", F.lit(1)).withColumn("kind", F.lit("primary")).withColumn("proper", F.lit(True)).drop("pair_q")
+    rest = rec.join(chosen.select(*KEY), KEY, "left_anti").withColumn("proper", F.lit(False))
+    records = prim.unionByName(rest)
+    sam = M.format_sam(records, reads, None, soft_clip_supplementary=True, carry=("proper",))
+    return P.pair_flags(sam, reads).select(*SAM_COLUMNS)
