@@ -556,3 +556,49 @@ def align_sw_paired(spark: SparkSession, root: str) -> DataFrame:
     records = prim.unionByName(rest)
     sam = M.format_sam(records, reads, None, soft_clip_supplementary=True, carry=("proper",))
     return P.pair_flags(sam, reads).select(*SAM_COLUMNS)
+
+
+def backtrack_rescue(spark: SparkSession, root: str) -> DataFrame:
+    """Unplaced or improperly paired mates of old-style pairs rescued by local alignment
+    in the window that the confidently placed mate (MAPQ >= 17) and the backtrack insert
+    model imply (mean +- 3 sd, so 6 sd wide, plus the read length on each side); a rescue
+    needs a score of at least 20."""
+    from ..operators import backtrack as B
+    from ..operators import pairing as P
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
+    r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("mate", F.lit(1)) \
+        .withColumn("pair_path", F.col("path"))
+    r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), F.col("r1_path").alias("pair_path")), "path") \
+        .withColumn("mate", F.lit(2))
+    preads = cut_lineage(r1.unionByName(r2).withColumn("pair_id", F.col("read_id")).withColumn("library", F.col("read_group")))
+    hits = cut_lineage(B.bounded_hits(preads, tiles, kmers, budget))
+    picked = cut_lineage(B.pick_hit(hits, preads, budget))
+    model = cut_lineage(B.insert_model(picked, preads, pairs))
+    best = B.pair_hits(hits, picked, preads, pairs, model)
+    lens = preads.select(*KEY, *P.PAIR, "mate", "library", F.length("seq").alias("rlen"))
+    anc = picked.where(F.col("contig").isNotNull() & (F.col("mapq") >= 17)).join(lens, KEY)
+
+    def side(m, prefix):
+        a = anc.where(F.col("mate") == m)
+        cols = [*P.PAIR] + (["library"] if m == 1 else [])
+        return a.select(*cols, F.lit(0).alias(prefix + "rank"), F.col("contig").alias(prefix + "contig"),
+                        F.col("is_rev").alias(prefix + "is_rev"), (F.col("pos") - 1).alias(prefix + "rb"),
+                        (F.col("pos") - 1 + F.col("rlen")).alias(prefix + "re"))
+
+    m1, m2 = side(1, "a_"), side(2, "b_")
+    m2_lib = m2.join(lens.select(*P.PAIR, "library").distinct(), P.PAIR)
+    m2 = m2_lib
+    model_fr = model.where(~F.col("failed")).select(
+        F.col("read_group").alias("library"), F.lit("FR").alias("orientation"),
+        F.greatest(rnd_col(F.col("mean") - 3 * F.col("std")), F.lit(1)).alias("low"),
+        rnd_col(F.col("mean") + 3 * F.col("std")).alias("high"), F.lit(False).alias("failed"))
+    proper = best.select(F.col("r1_path").alias("pair_path"), F.col("read_id").alias("pair_id"), F.lit(True).alias("proper"))
+    o = M.MemOptions(min_seed_len=20)
+    lengths = I.genome_records(spark, root).select(F.col("name").alias("contig"), F.col("length").alias("clen"))
+    return P.rescue_mates(m1, m2.drop("library"), proper, preads, model_fr, tiles, lengths, o)
+
+
+def rnd_col(x):
+    from ..operators.alignments import rnd
+    return rnd(x)
