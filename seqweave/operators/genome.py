@@ -86,11 +86,12 @@ def kmer_positions(tiles_df: DataFrame, k: int = 19, width: int = TILE) -> DataF
     owned = F.least(F.lit(width), n - k + 1)
     from ..session import spread
     t = spread(tiles_df.where(n >= k), "contig", "tile")
-    t = t.select("contig", "corder", "tstart", "seq",
+    # Fold each tile to ACGTN once, so a k-mer is valid exactly when it holds no N.
+    t = t.select("contig", "corder", "tstart", F.regexp_replace("seq", "[^ACGT]", "N").alias("seq"),
                  F.explode(F.sequence(F.lit(0), (owned - 1).cast("int"))).alias("i"))
     sub = F.substring("seq", F.col("i") + 1, k)
     return t.select(sub.alias("s"), "contig", "corder", (F.col("tstart") + F.col("i")).cast("int").alias("rpos")) \
-        .where(F.col("s").rlike(f"^[ACGT]{{{k}}}$")) \
+        .where(F.instr("s", "N") == 0) \
         .select(kmer_code("s").alias("kmer"), "contig", "corder", "rpos")
 
 

@@ -23,13 +23,14 @@ MAX_OCC = 500
 
 def read_kmers(reads: DataFrame, k: int, key: list[str] = READ_KEY) -> DataFrame:
     """key, is_rev, qpos, kmer, rlen for every ACGT-only k-mer of each read strand."""
-    both = reads.select(*key, F.lit(False).alias("is_rev"), "seq").unionByName(
-        reads.select(*key, F.lit(True).alias("is_rev"), reverse_complement("seq").alias("seq")))
+    folded = reads.select(*key, F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq"))
+    both = folded.select(*key, F.lit(False).alias("is_rev"), "seq").unionByName(
+        folded.select(*key, F.lit(True).alias("is_rev"), reverse_complement("seq").alias("seq")))
     n = F.length("seq")
     both = both.where(n >= k).select(*key, "is_rev", n.alias("rlen"), "seq",
                                      F.explode(F.sequence(F.lit(0), n - k)).alias("qpos"))
     sub = F.substring("seq", F.col("qpos") + 1, k)
-    return both.select(*key, "is_rev", "rlen", "qpos", sub.alias("s")).where(F.col("s").rlike(f"^[ACGT]{{{k}}}$")) \
+    return both.select(*key, "is_rev", "rlen", "qpos", sub.alias("s")).where(F.instr("s", "N") == 0) \
         .select(*key, "is_rev", "rlen", F.col("qpos").cast("int").alias("qpos"), kmer_code("s").alias("kmer"))
 
 
