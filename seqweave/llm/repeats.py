@@ -141,6 +141,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
     order = Window.partitionBy("doc_id").orderBy("start")
     merged = (again.select("doc_id", "start", (F.col("start") - F.row_number().over(order)).alias("island"))
               .groupBy("doc_id", "island").agg(F.min("start").alias("start"), F.count("*").alias("n")).drop("island"))
+    merged = stored(merged, "repeated_windows")
     spans = lists(ranked.where("copy").select("doc_id", "start", "n").union(merged), "spans")
     return (texts.join(firsts, "doc_id", "left").join(spans, "doc_id", "left")
             .select("doc_id", "text", F.coalesce("is_copy", F.lit(True)).alias("is_copy"), "spans")
