@@ -21,7 +21,7 @@ def content_features(text: str) -> np.ndarray:
     """Hashes of the distinct words and symbol runs, and of how often a word repeats the one before."""
     tokens = _TOKEN.findall(text.lower())
     again = sum(a == b for a, b in zip(tokens, tokens[1:])) / max(len(tokens), 1)
-    return np.fromiter((crc32(t.encode("utf-8", "replace")) for t in {*tokens, f"again {min(int(again * 20), 5)}"}), np.int64)
+    return np.fromiter((crc32(t.encode("utf-8", "replace")) for t in {*tokens, f"again {min(int(again * 20), 5)}"}), np.uint32).view(np.int32)
 
 
 def metadata_features(text: str, lang: str | None, source: str | None) -> np.ndarray:
@@ -34,7 +34,7 @@ def metadata_features(text: str, lang: str | None, source: str | None) -> np.nda
               "capitals": int(capitals * 10), "word length": min(int(size / max(len(words), 1) * 2), 30),
               "lines": min(int(text.count("\n") / size * 500), 10),
               "distinct": f"{int(len(set(words)) / max(len(words), 1) * 10)} of {len(words).bit_length()}"}
-    return np.array([crc32(f"{k}={v}".encode()) for k, v in traits.items()], np.int64)
+    return np.array([crc32(f"{k}={v}".encode()) for k, v in traits.items()], np.uint32).view(np.int32)
 
 
 def _newton(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         rows = [(content_features(t), metadata_features(t, lang, source)) for _, t, lang, source in _rows(b)]
         if rows:
-            yield pa.RecordBatch.from_arrays([b.column("good"), *(pa.array(c, pa.list_(pa.int64())) for c in zip(*rows))],
+            yield pa.RecordBatch.from_arrays([b.column("good"), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows))],
                                              ["good", "content", "metadata"])
 
 
@@ -144,7 +144,7 @@ def _pages(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, max_pool: int = 10_000):
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_pool: int = 6_000):
     """Learn document quality from ``docs`` (``doc_id, text, lang, source``) and ``labels``
     (``doc_id, quality, toxic``).
 
@@ -164,8 +164,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000,
     sample = marked.union(others.select("doc_id", F.lit(None).cast("int").alias("good")))
     # At most max_labelled + max_pool pairs of numbers are broadcast.
     rows = pages.join(F.broadcast(sample), "doc_id").mapInArrow(
-        _features, "good int, content array<long>, metadata array<long>").toArrow()
-    read = [(np.asarray(c.values, np.int64), np.asarray(m.values, np.int64), g.as_py())
+        _features, "good int, content array<int>, metadata array<int>").toArrow()
+    read = [(np.array(c.values, np.int32), np.array(m.values, np.int32), g.as_py())
             for g, c, m in zip(rows["good"], rows["content"], rows["metadata"])]
     labelled = [r for r in read if r[2] is not None]
     count = sum(r[2] for r in labelled)

@@ -103,16 +103,17 @@ def write_shards(docs: DataFrame, path: str, ranks_file: str, length: int = 2048
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = stored(texts.mapInArrow(_pack(ranks_file, length, end_token),
                                    "part int, number long, doc_ids array<long>, n_tokens int, tokens binary"), "sequences")
-    # One row per input partition, so a single task can add them up.
+    # One row per input partition, so a single task can add them up; written first, so that its known size decides the join.
     parts = rows.groupBy("part").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    firsts = stored(parts.select("part", before.alias("first")), "part_offsets")
     total = rows.count()
 
     @F.pandas_udf("long")
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), total, key))
 
-    placed = (rows.join(parts.select("part", before.alias("first")), "part")
+    placed = (rows.join(firsts, "part")
               .withColumn("slot", slot_of(F.col("first") + F.col("number")))
               .withColumn("shard", F.expr(f"slot div {shard_rows}")))
     shards = max(1, -(-total // shard_rows))
