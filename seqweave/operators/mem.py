@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,50 +139,74 @@ def dedup_regions(regions: DataFrame, key: list[str] = READ_KEY) -> DataFrame:
     return regions.join(losers, [*key, "chain_id"], "left_anti")
 
 
-def _mark_one(regs, mask_level: float, tie: int):
-    order = sorted(regs, key=lambda r: (-r["score"], r["is_alt"], r["h"]))
-    prim, out = [], []
-    info = {r["chain_id"]: {"sub": 0, "sub_n": 0, "parent": -1, "rank": i} for i, r in enumerate(order)}
-    for r in order:
-        parent = None
-        for p in prim:
-            b, e = max(p["qb"], r["qb"]), min(p["qe"], r["qe"])
-            if e > b:
-                min_l = min(p["qe"] - p["qb"], r["qe"] - r["qb"])
-                if e - b >= min_l * mask_level:
-                    parent = p
-                    break
-        if parent is None:
-            prim.append(r)
-        else:
-            pi = info[parent["chain_id"]]
-            if pi["sub"] == 0:
-                pi["sub"] = r["score"]
-            if parent["score"] - r["score"] <= tie:
-                pi["sub_n"] += 1
-            info[r["chain_id"]]["parent"] = parent["chain_id"]
-    return [{"chain_id": c, **v} for c, v in info.items()]
+def _claims(qb, qe, score, mask_level: float, tie: int):
+    """Owner, best claimed score and close claims of regions given best first.
+
+    The best region that nobody owns becomes a primary and claims every later free region
+    that shares ``mask_level`` of the shorter read span with it, until none is free."""
+    n = len(score)
+    owner, sub, close = np.full(n, -1), np.zeros(n, int), np.zeros(n, int)
+    free = np.ones(n, bool)
+    while free.any():
+        i = int(free.argmax())
+        free[i] = False
+        shared = np.minimum(qe, qe[i]) - np.maximum(qb, qb[i])
+        mine = free & (shared > 0) & (shared >= mask_level * np.minimum(qe - qb, qe[i] - qb[i]))
+        if mine.any():
+            owner[mine], free[mine] = i, False
+            sub[i] = score[mine].max()
+            close[i] = (score[i] - score[mine] <= tie).sum()
+    return owner, sub, close
+
+
+def _mark(regions: pd.DataFrame, mask_level: float, tie: int) -> pd.DataFrame:
+    """Marks of one read's regions.  Regions off the ALT contigs come first and are marked among
+    themselves; they note the ALT score that would have claimed them.  An ALT region then
+    belongs to the first of their primaries that it overlaps, if any."""
+    r = regions.sort_values(["score", "is_alt", "h"], ascending=[False, True, True], ignore_index=True)
+    alt = r["is_alt"].to_numpy(bool)
+    qb, qe, score, ids = (r[c].to_numpy() for c in ("qb", "qe", "score", "chain_id"))
+    owner, sub, close = _claims(qb, qe, score, mask_level, tie)
+    alt_sub = np.where((owner >= 0) & alt[owner] & ~alt, score[owner], 0)
+    main = np.flatnonzero(~alt)
+    if 0 < len(main) < len(r):
+        own, sub[main], close[main] = _claims(qb[main], qe[main], score[main], mask_level, tie)
+        owner[main] = np.where(own >= 0, main[own], -1)
+        first = main[own < 0]
+        for i in np.flatnonzero(alt):
+            shared = np.minimum(qe[first], qe[i]) - np.maximum(qb[first], qb[i])
+            over = (shared > 0) & (shared >= mask_level * np.minimum(qe[first] - qb[first], qe[i] - qb[i]))
+            if over.any():
+                owner[i] = first[over.argmax()]
+    rank = np.empty(len(r), int)
+    rank[np.argsort(alt, kind="stable")] = np.arange(len(r))
+    return pd.DataFrame({"chain_id": ids, "sub": sub, "sub_n": close, "alt_sub": alt_sub,
+                         "parent": np.where(owner >= 0, ids[owner], -1), "rank": rank})
 
 
 def mark_primary(regions: DataFrame, o: MemOptions = MemOptions(), key: list[str] = READ_KEY) -> DataFrame:
-    """Rank each read's regions (score, non-ALT first, then a hash of name and locus)
+    """Rank each read's regions (non-ALT first, then score and a hash of name and locus)
     and mark each as primary or as secondary to the first primary hit overlapping half
     of the shorter read span.  Adds rank, parent (-1 for primaries), sub (best child
-    score), sub_n (children within the tie margin) and alt_sub (best ALT score over a
-    non-ALT primary)."""
+    score), sub_n (children within the tie margin) and alt_sub (score of the ALT hit that
+    beats a non-ALT one, else 0).  ALT hits never make a non-ALT hit secondary.  A read's
+    only region needs no comparison."""
     tie = max(o.match + o.mismatch, o.gap_open + o.gap_ext)
+    fields = ["chain_id", "sub", "sub_n", "alt_sub", "parent", "rank"]
 
-    @pandas_udf("array<struct<chain_id:int,sub:int,sub_n:int,parent:int,rank:int>>")
+    @pandas_udf("array<struct<chain_id:int,sub:int,sub_n:int,alt_sub:int,parent:int,rank:int>>")
     def mark(lists: pd.Series) -> pd.Series:
-        return pd.Series([_mark_one(list(x), o.mask_level, tie) for x in lists])
+        return pd.Series([_mark(pd.DataFrame(list(x)), o.mask_level, tie).to_dict("records") for x in lists])
 
     h = F.xxhash64(*key, "contig", "rb", "is_rev")
     info = F.struct("chain_id", "score", "qb", "qe", "is_alt", h.alias("h"))
     from ..session import spread
-    grouped = spread(regions.groupBy(*key).agg(F.collect_list(info).alias("rs")), *key)
-    m = grouped.select(*key, F.explode(mark("rs")).alias("m"))
-    m = m.select(*key, "m.*")
-    return regions.join(m, [*key, "chain_id"])
+    grouped = regions.groupBy(*key).agg(F.collect_list(info).alias("rs"))
+    zero = F.lit(0)
+    single = grouped.where(F.size("rs") == 1).select(
+        *key, F.col("rs")[0]["chain_id"].alias("chain_id"), *[zero.alias(c) for c in fields[1:4]], F.lit(-1).alias("parent"), zero.alias("rank"))
+    several = spread(grouped.where(F.size("rs") > 1), *key).select(*key, F.explode(mark("rs")).alias("m")).select(*key, "m.*")
+    return regions.join(single.unionByName(several), [*key, "chain_id"])
 
 
 def erfc(x: Column) -> Column:

@@ -26,8 +26,8 @@ class Genome:
     """The analysis genome's tables, built once per job: tiles, k-mer positions with
     occurrence counts, contig lengths and ALT flags."""
 
-    def __init__(self, spark: SparkSession, root: str, k: int = 19):
-        gl = I.genome_lines(spark, root, None)
+    def __init__(self, spark: SparkSession, root: str, k: int = 19, path: str | None = None):
+        gl = I.genome_lines(spark, root, path)
         heads = fasta.fasta_headers(gl)
         pieces = G.contig_pieces(fasta.fasta_pieces(gl), heads)
         file_rank = F.when(F.col("path") == G.GENOME_PATH, 0).otherwise(1)
@@ -80,6 +80,39 @@ def align_mem_single(spark: SparkSession, root: str) -> DataFrame:
     return mem_records(reads, Genome(spark, root)).select(*SAM_COLUMNS)
 
 
+MAPQ_BANDS = ["unmapped", "0", "1-9", "10-19", "20-29", "30-39", "40-49", "50-59", "60"]
+
+
+def placement_accuracy(truth: DataFrame, records: DataFrame, slack: int = 5) -> DataFrame:
+    """Share of reads placed at their origin, one row per band of mapping quality.
+
+    ``truth`` has ``read_id, contig, start, is_rev``; ``records`` are SAM rows with ``read_id``.  A
+    read is right when its primary record has the origin's contig and strand and its first
+    base, clipped ones included, lies within ``slack`` bases of ``start``."""
+    clipped = F.coalesce(F.regexp_extract("cigar", r"^(\d+)[SH]", 1).try_cast("int"), F.lit(0))
+    placed = records.where(F.col("flag").bitwiseAND(0x904) == 0).select(
+        "read_id", "rname", "mapq", (F.col("flag").bitwiseAND(16) != 0).alias("rev"), (F.col("pos") - 1 - clipped).alias("at"))
+    j = truth.select("read_id", "contig", "start", "is_rev").join(placed, "read_id", "left")
+    right = (F.col("rname") == F.col("contig")) & (F.col("rev") == F.col("is_rev")) & (F.abs(F.col("at") - F.col("start")) <= slack)
+    tens = F.floor(F.col("mapq") / 10).cast("int")
+    band = (F.when(F.col("mapq").isNull(), 0).when(F.col("mapq") == 0, 1).otherwise(tens + 2))
+    counts = j.groupBy(band.alias("nr")).agg(F.count("*").alias("n_reads"), F.count_if(F.coalesce(right, F.lit(False))).alias("n_right"))
+    names = truth.sparkSession.createDataFrame(list(enumerate(MAPQ_BANDS)), "nr int, band string")
+    n = F.coalesce("n_reads", F.lit(0))
+    return names.join(counts, "nr", "left").select(
+        "band", n.alias("n_reads"), F.coalesce("n_right", F.lit(0)).alias("n_right"), (F.col("n_right") / F.expr("nullif(n_reads, 0)")).alias("share"))
+
+
+def mem_placement_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Align the simulated reads of ``read_truth`` with the MEM algorithm and report how many
+    return to their origin, by mapping quality."""
+    truth = I.read_table(spark, root, "read_truth")
+    reads = truth.select(F.lit("read_truth").alias("path"), "read_id", F.col("read_id").cast("string").alias("name"), "seq",
+                         F.repeat(F.lit("I"), F.length("seq")).alias("qual"), F.lit(None).cast("string").alias("read_group"))
+    records = mem_records(reads, Genome(spark, root, path=G.GENOME_PATH))
+    return placement_accuracy(truth, records)
+
+
 def _paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
     """SAM rows for reads carrying pair_path, pair_id and mate (1, 2, or 0 for a read
     without a mate)."""
@@ -174,7 +207,7 @@ def _backtrack_inputs(spark: SparkSession, root: str):
     reads = cut_lineage(reads.withColumn("seq", F.regexp_replace(F.upper("seq"), "[^ACGT]", "N")))
     tiles = cut_lineage(I.genome_tiles(spark, root))
     kmers = cut_lineage(G.kmer_positions(tiles, B.PIECE_K))
-    return reads, tiles, kmers, B.budget_table(spark)
+    return reads, tiles, kmers, cut_lineage(B.budget_table(reads))
 
 
 def bounded_edit_hits(spark: SparkSession, root: str) -> DataFrame:
