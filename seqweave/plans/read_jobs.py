@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from ..operators import reads as R
 from ..sources import fasta
 from ..sources.tables import lines, read_table
+from ..session import fresh_folder
 from . import inputs as I
 
 
 def read_fastq_files(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
     """FASTQ records framed by line position; malformed or cut records go to a rejects
-    table (written to ``rejects_out`` when given)."""
+    table (written to ``rejects_out``, by default a new folder beside the checkpoints)."""
     reads, rejects = I.fastq_records(spark, root)
-    if rejects_out:
-        rejects.write.mode("overwrite").parquet(rejects_out)
+    rejects.write.parquet(rejects_out or fresh_folder(spark, "fastq-rejects"))
     return reads
 
 
@@ -55,9 +55,10 @@ def reverse_complement_reads(spark: SparkSession, root: str) -> DataFrame:
     return R.both_strands(reads)
 
 
-def pair_mate_files(spark: SparkSession, root: str) -> DataFrame:
-    """Mate files joined by record ordinal with a status per read."""
-    return R.pair_mate_files(I.reads_with_delivery(spark, root), I.manifest_latest(spark, root))
+def pair_mate_files(spark: SparkSession, root: str, fail_on_clash: bool = False) -> DataFrame:
+    """Mate files joined by record ordinal with a status per read; names that disagree are
+    reported, or raise an error with ``fail_on_clash``."""
+    return R.pair_mate_files(I.reads_with_delivery(spark, root), I.manifest_latest(spark, root), fail_on_clash)
 
 
 def split_interleaved_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +92,9 @@ def read_prep_report(spark: SparkSession, root: str, q: int = 20) -> DataFrame:
 
 
 def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
-    """FASTA long reads combined with their numeric QUAL records by record position."""
+    """FASTA long reads combined with their numeric QUAL records by record position.  Records
+    without a partner, or whose names or lengths disagree, are written to ``rejects_out``, by
+    default a new folder beside the checkpoints."""
     rf = read_table(spark, root, "read_files")
     fa = rf.where(F.col("format") == "fasta").select(F.col("path").alias("fa_path"), "read_group").distinct()
     qu = rf.where(F.col("format") == "qual").select(F.col("path").alias("q_path"), "read_group").distinct()
@@ -117,8 +120,8 @@ def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None
     j = fa_rec.join(q_rec, ["q_path", "record"], "full_outer")
     ok = F.col("fa_name").isNotNull() & F.col("q_name").isNotNull() & (F.col("fa_name") == F.col("q_name")) & \
         (F.length("seq") == F.length("qual"))
-    if rejects_out:
-        j.where(~ok).write.mode("overwrite").parquet(rejects_out)
+    ok = F.coalesce(ok, F.lit(False))
+    j.where(~ok).write.parquet(rejects_out or fresh_folder(spark, "qual-rejects"))
     return j.where(ok).select(F.col("fa_path").alias("path"), F.col("record").cast("long"), F.col("fa_name").alias("name"),
                               "seq", "qual")
 

@@ -11,6 +11,7 @@ from ..operators import alt as ALT
 from ..operators import hla as H
 from ..sources import sam
 from ..sources.tables import lines, read_table
+from ..session import fresh_folder
 from . import inputs as I
 
 RECORD_COLUMNS = ["path", "line_no", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen",
@@ -20,12 +21,10 @@ RECORD_COLUMNS = ["path", "line_no", "qname", "flag", "rname", "pos", "mapq", "c
 def read_sam_files(spark: SparkSession, root: str, headers_out: str | None = None,
                    rejects_out: str | None = None) -> DataFrame:
     """Typed SAM records of every SAM file; header lines and short records are written
-    to their own tables when folders are given."""
+    to their own tables, by default in new folders beside the checkpoints."""
     rec, head, rej = I.sam_parts(spark, root, "%")
-    if headers_out:
-        head.write.mode("overwrite").parquet(headers_out)
-    if rejects_out:
-        rej.write.mode("overwrite").parquet(rejects_out)
+    head.write.parquet(headers_out or fresh_folder(spark, "sam-headers"))
+    rej.write.parquet(rejects_out or fresh_folder(spark, "sam-rejects"))
     return rec.select(*RECORD_COLUMNS)
 
 
@@ -102,7 +101,7 @@ def allele_genes(spark, root) -> DataFrame:
 
 def reads_by_hla_gene(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Reads whose direct, XA or lifted hits overlap an HLA gene region; written
-    partitioned by gene when ``out`` is given."""
+    partitioned by gene to ``out``, by default a new folder beside the checkpoints."""
     rec = I.sam_records(spark, root)
     amap, _ = I.alt_map(spark, root)
     blocks = ALT.alt_blocks(amap)
@@ -120,9 +119,9 @@ def reads_by_hla_gene(spark: SparkSession, root: str, out: str | None = None) ->
     lengths = I.genome_records(spark, root, "ref/hla_alleles.fa").select("name", "length")
     regions = ALT.gene_regions(blocks, allele_genes(spark, root), lengths)
     res = ALT.reads_by_gene(spans, regions)
-    if out:
-        res.write.mode("overwrite").partitionBy("gene").parquet(out)
-    return res
+    out = out or fresh_folder(spark, "reads-by-gene")
+    res.write.partitionBy("gene").parquet(out)
+    return spark.read.schema(res.schema).parquet(out).select(res.columns)
 
 
 def select_contigs_on_exons(spark: SparkSession, root: str, gene: str | None = None, min_ovlp: int = 30) -> DataFrame:

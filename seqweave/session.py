@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared checkpoint folder, for output that the caller gave no place."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
 def cut_lineage(df, spark: SparkSession | None = None):
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame with
     short lineage, so lost executors recompute from the checkpoint, not the scan."""
