@@ -45,3 +45,12 @@ def last_marker(df: DataFrame, part: list[str], order: str, marker: Column, out:
     return (d.join(per, [*part, "_blk"])
             .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
             .drop("_m", "_blk", "_in", "_carry"))
+
+
+def next_position(df: DataFrame, part: list[str], order: str, out: str, block: int = BLOCK) -> DataFrame:
+    """Add ``out`` = the next greater ``order`` of the same ``part``, null on the last row."""
+    d = df.withColumn("_blk", F.floor(F.col(order) / block))
+    firsts = d.groupBy(*part, "_blk").agg(F.min(order).alias("_first"))
+    firsts = firsts.select(*part, "_blk", F.lead("_first").over(Window.partitionBy(*part).orderBy("_blk")).alias("_after"))
+    d = d.withColumn("_in", F.lead(order).over(Window.partitionBy(*part, "_blk").orderBy(order)))
+    return d.join(firsts, [*part, "_blk"]).withColumn(out, F.coalesce("_in", "_after")).drop("_blk", "_in", "_after")

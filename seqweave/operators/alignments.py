@@ -11,6 +11,7 @@ from ..sources.sam import tag_int, tag_value
 
 SECONDARY, SUPPLEMENTARY, UNMAPPED, MATE_UNMAPPED = 256, 2048, 4, 8
 REVERSE, MATE_REVERSE, PAIRED, PROPER, FIRST, SECOND = 16, 32, 1, 2, 64, 128
+QC_FAIL, DUPLICATE = 512, 1024
 
 
 def bit(flag, b: int) -> Column:

@@ -170,3 +170,15 @@ def arrange(df: DataFrame, order: str, sort: bool, partitions: int) -> DataFrame
     if partitions > 0:
         return df.repartition(partitions)
     return df
+
+
+def quality_profile(reads: DataFrame) -> DataFrame:
+    """Base qualities and base composition per file and sequencing cycle.  Bases are counted
+    where they are read, so the shuffle carries one row per task, file and cycle."""
+    letters = F.arrays_zip(F.split("seq", "").alias("base"), F.split("qual", "").alias("code"))
+    bases = reads.where("seq != ''").select("path", F.coalesce("quality_offset", F.lit(33)).alias("offset"), F.posexplode(letters).alias("i", "c"))
+    bases = bases.select("path", (F.col("i") + 1).alias("cycle"), F.upper("c.base").alias("base"), (F.ascii("c.code") - F.col("offset")).alias("q"))
+    n = lambda test: F.count(F.when(test, 1))
+    return bases.groupBy("path", "cycle").agg(
+        F.count("*").alias("n_reads"), F.avg("q").alias("mean_quality"), n(F.col("q") >= 30).alias("n_q30"),
+        *[n(F.col("base") == b).alias(f"n_{b.lower()}") for b in "ACGT"], n(~F.col("base").isin(*"ACGT")).alias("n_other"))

@@ -218,6 +218,13 @@ def bounded_edit_hits(spark: SparkSession, root: str) -> DataFrame:
     return B.bounded_hits(reads, tiles, kmers, budget)
 
 
+def bounded_edit_report(spark: SparkSession, root: str) -> DataFrame:
+    """The placements of :func:`bounded_edit_hits` with their exact differences from the genome."""
+    from ..operators import backtrack as B
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    return B.describe_placements(cut_lineage(B.bounded_placements(reads, tiles, kmers, budget)), reads, tiles)
+
+
 def pick_backtrack_hit(spark: SparkSession, root: str) -> DataFrame:
     """The chosen backtrack hit per read with best/other hit counts and MAPQ."""
     from ..operators import backtrack as B

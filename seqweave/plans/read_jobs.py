@@ -49,6 +49,11 @@ def trim_read_ends(spark: SparkSession, root: str, q: int = 20) -> DataFrame:
     return R.trim_read_ends(I.reads_with_delivery(spark, root), q)
 
 
+def read_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Base quality and composition by sequencing cycle of every delivered FASTQ file."""
+    return R.quality_profile(I.reads_with_delivery(spark, root))
+
+
 def reverse_complement_reads(spark: SparkSession, root: str) -> DataFrame:
     """Each read on both strands."""
     reads, _ = I.fastq_records(spark, root)

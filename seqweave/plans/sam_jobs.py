@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..functions import cigar as C
 from ..operators import alignments as A
 from ..operators import alt as ALT
+from ..operators import coverage, duplicates
 from ..operators import hla as H
 from ..sources import sam
 from ..sources.tables import lines, read_table
-from ..session import fresh_folder
+from ..session import cut_lineage, fresh_folder
 from . import inputs as I
 
 RECORD_COLUMNS = ["path", "line_no", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen",
@@ -50,6 +51,29 @@ def coordinate_sort(spark: SparkSession, root: str) -> DataFrame:
     return A.coordinate_sort(rec, A.contig_ranks(sam.parse_headers(head)))
 
 
+def genome_depth_track(spark: SparkSession, root: str) -> DataFrame:
+    """Read depth of every alignment file along all contigs of its header."""
+    rec, head, _ = I.sam_parts(spark, root)
+    tags = sam.parse_headers(head).where("type = 'SQ'").select("path", F.col("tags")["SN"].alias("contig"), F.col("tags")["LN"].try_cast("int").alias("length"))
+    return coverage.depth_runs(rec, tags.groupBy("path", "contig").agg(F.max("length").alias("length")).where("length > 0"))
+
+
+def call_snv_genotypes(spark: SparkSession, root: str) -> DataFrame:
+    """Single-base genotypes of every alignment file that differ from the genome."""
+    return coverage.snv_genotypes(I.sam_records(spark, root), I.genome_tiles(spark, root, None))
+
+
+def mark_duplicates(spark: SparkSession, root: str, counts_out: str | None = None) -> DataFrame:
+    """Every record with its duplicate flag; templates and duplicates are counted per library
+    in a table of their own, by default in a new folder beside the checkpoints."""
+    rec, head, _ = I.sam_parts(spark, root)
+    groups = sam.parse_headers(head).where("type = 'RG'").groupBy("path", F.col("tags")["ID"].alias("read_group")).agg(F.min(F.col("tags")["LB"]).alias("lb"))
+    templates = cut_lineage(duplicates.judge_templates(duplicates.with_library(rec, groups)))
+    (templates.groupBy("library").agg(F.count("*").alias("templates"), F.count_if("duplicate").alias("duplicates"))
+     .write.parquet(counts_out or fresh_folder(spark, "duplicate-counts")))
+    return duplicates.flag_records(duplicates.with_library(rec, groups), templates)
+
+
 def split_xa_alternatives(spark: SparkSession, root: str) -> DataFrame:
     """Records plus one secondary row per XA alternative."""
     return A.split_xa(I.sam_records(spark, root))
