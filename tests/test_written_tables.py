@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from seqweave.plans import genome_jobs, read_jobs, sam_jobs
+from seqweave.plans import genome_jobs, output_jobs, read_jobs, sam_jobs
 from seqweave.session import fresh_folder
 from seqweave.streaming import deliveries
 
@@ -35,3 +35,24 @@ def test_stopped_stream_resumes_and_keeps_rejects(spark, folder):
     first = deliveries.ingest_new_deliveries(spark, folder, out, state).count()
     assert first == deliveries.ingest_new_deliveries(spark, folder, out, state).count() == read_jobs.read_fastq_files(spark, folder).count()
     assert spark.read.parquet(f"{out}/rejects").count() > 0
+
+
+def test_attempts_cut_short_leave_no_rows(spark, folder):
+    out, state = fresh_folder(spark, "stream"), fresh_folder(spark, "state")
+    whole = deliveries.ingest_new_deliveries(spark, folder, out, state)
+    n = whole.count()
+    # Made-up leftovers of an attempt that stopped before its commit.
+    spark.read.parquet(f"{out}/data").drop("attempt").limit(5).write.parquet(f"{out}/data/attempt=a-stopped")
+    assert deliveries.committed(spark, out, "data").count() == n
+    # A lost stream checkpoint replays the first batches, which are known by their commits.
+    assert deliveries.ingest_new_deliveries(spark, folder, out, fresh_folder(spark, "state")).count() == n
+
+
+@pytest.mark.parametrize("layout", ["split", "interleaved"])
+def test_written_fastq_holds_every_read(spark, folder, layout):
+    out = fresh_folder(spark, "fastq")
+    lines = output_jobs.write_fastq_files(spark, folder, layout, out)
+    reads = read_jobs.read_fastq_files(spark, folder)
+    assert lines.select("file", "line_no").distinct().count() == 4 * reads.count() == spark.read.text(out).count()
+    seqs = lines.where("line_no % 4 = 1").select("line")
+    assert seqs.exceptAll(reads.select("seq")).isEmpty() and reads.select("seq").exceptAll(seqs).isEmpty()
