@@ -128,7 +128,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(False).alias("is_copy"))
     firsts = stored(firsts, "first_texts")
     originals = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
-    runs = originals.mapInArrow(_run_rows(min_bytes), "doc_id long, start long, n long, core long, run long")
+    # Dealt by core, runs serve both windows below with one shuffle.
+    runs = originals.mapInArrow(_run_rows(min_bytes), "doc_id long, start long, n long, core long, run long").repartition("core")
     place = Window.partitionBy("core", "run").orderBy("doc_id", "start")
     ranked = stored(runs.withColumn("copy", F.row_number().over(place) > 1)
                     .withColumn("distinct_runs", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("core")))
