@@ -235,11 +235,13 @@ def mapping_quality(o: MemOptions = MemOptions()) -> Column:
     return F.when(sub >= F.col("score"), F.lit(0)).otherwise(q).cast("int")
 
 
-def select_records(marked: DataFrame, o: MemOptions = MemOptions(), key: list[str] = READ_KEY) -> DataFrame:
-    """Records to report: primaries scoring at least T; the best is the primary record,
-    later ones are supplementary with MAPQ capped by the first.  Adds mapq, kind
-    ('primary' or 'supplementary') and the read's hit count."""
-    r = marked.where((F.col("parent") == -1) & (F.col("score") >= o.min_score)).withColumn("mapq", mapping_quality(o))
+def select_records(marked: DataFrame, o: MemOptions = MemOptions(), key: list[str] = READ_KEY,
+                   keep: Column | None = None) -> DataFrame:
+    """Records to report: primaries scoring at least T, or any for which ``keep`` holds; the best
+    is the primary record, later ones are supplementary with MAPQ capped by the first.  Adds
+    mapq, kind ('primary' or 'supplementary') and the read's hit count."""
+    enough = F.col("score") >= o.min_score
+    r = marked.where((F.col("parent") == -1) & (enough if keep is None else enough | keep)).withColumn("mapq", mapping_quality(o))
     w = Window.partitionBy(*key).orderBy("rank")
     r = r.withColumn("nth", F.row_number().over(w)).withColumn("first_mapq", F.first("mapq").over(w))
     r = r.withColumn("kind", F.when(F.col("nth") == 1, "primary").otherwise("supplementary"))

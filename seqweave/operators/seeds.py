@@ -136,3 +136,17 @@ def reseed(matches: DataFrame, smems: DataFrame, key: list[str] = READ_KEY, min_
     j = j.withColumn("cover", F.max("qe").over(before)).where(F.col("cover").isNull() | (F.col("cover") < F.col("qe")))
     return j.select(*key, "qb", "qe", F.col("occ").cast("long"), F.col("s_qb").alias("parent_qb"),
                     F.col("s_qe").alias("parent_qe"), F.col("s_occ").cast("long").alias("parent_occ"))
+
+
+RARE_OCC = 20
+
+
+def seed_places(matches: DataFrame, k: int, key: list[str] = READ_KEY) -> DataFrame:
+    """Genome places that the aligner starts from: those of the super-maximal spans, of the shorter,
+    more frequent spans in the middle of long rare ones, and of every other span above ``k``
+    bases with fewer than ``RARE_OCC`` places.  The last two lead to near copies of a read's
+    origin, without which its mapping quality would be too high."""
+    smems = super_maximal(matches, key)
+    rare = matches.groupBy(*key, "qb", "qe").agg(F.count("*").alias("occ")).where((F.col("qe") - F.col("qb") > k) & (F.col("occ") < RARE_OCC))
+    spans = rare.union(smems.select(*key, "qb", "qe", "occ")).union(reseed(matches, smems, key).select(*key, "qb", "qe", "occ"))
+    return smem_places(matches, spans.distinct(), key)

@@ -43,16 +43,17 @@ class Genome:
         self.k = k
 
 
+def _filtered_chains(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
+    m = cut_lineage(S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k))
+    ch = CH.chain_weights(CH.chain_seeds(S.cap_repeats(S.seed_places(m, genome.k))))
+    ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
+    return cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
+
+
 def aligned_regions(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
     """Seed, chain, filter, extend, deduplicate and mark the regions of each read."""
-    k = genome.k
     reads = cut_lineage(reads)
-    m = S.exact_matches(S.read_kmers(reads, k), genome.kmers, k)
-    sm = S.super_maximal(m)
-    places = S.cap_repeats(S.smem_places(m, sm))
-    ch = CH.chain_weights(CH.chain_seeds(places))
-    ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
-    ch = cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
+    ch = _filtered_chains(reads, genome, o)
     reg = cut_lineage(M.extend_chains(ch, reads, genome.tiles, genome.lengths, o))
     reg = M.dedup_regions(reg)
     reg = reg.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
@@ -113,7 +114,7 @@ def mem_placement_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return placement_accuracy(truth, records)
 
 
-def _paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
+def paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
     """SAM rows for reads carrying pair_path, pair_id and mate (1, 2, or 0 for a read
     without a mate)."""
     from ..operators import pairing as P
@@ -121,8 +122,8 @@ def _paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOpt
     marked = aligned_regions(reads, genome, o)
     m1, m2 = P.pair_candidates(marked, reads)
     model = cut_lineage(P.insert_model(m1, m2))
-    pairs = P.best_pairs(m1, m2, model, o)
-    rec = P.apply_pairing(M.select_records(marked, o), marked, reads, pairs, o)
+    marked = cut_lineage(P.take_pairs(marked, m1, m2, reads, P.best_pairs(m1, m2, model, o), o))
+    rec = P.apply_pairing(marked, reads, P.close_pairs(m1, m2, model), o)
     sam = M.format_sam(rec, reads, M.alternative_tags(marked, o), carry=("proper",))
     return P.pair_flags(sam, reads)
 
@@ -149,13 +150,13 @@ def align_mem_paired(spark: SparkSession, root: str) -> DataFrame:
     """Paired reads from two mate files aligned with the MEM algorithm: insert-size
     model per library, best pair of hits, proper-pair flags, pair MAPQ and mate
     fields."""
-    return _paired_records(mate_file_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
+    return paired_records(mate_file_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
 
 
 def align_mem_interleaved(spark: SparkSession, root: str) -> DataFrame:
     """Interleaved paired files aligned with the MEM algorithm (neighbours with equal
     names are mates; unmatched records are aligned as single reads)."""
-    return _paired_records(interleaved_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
+    return paired_records(interleaved_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
 
 
 def align_long_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +188,7 @@ def remap_alignments(spark: SparkSession, root: str) -> DataFrame:
                              F.lit(None).cast("string").alias("library"))
     reads = reads.withColumn("library", F.coalesce("read_group", F.lit("")))
     genome = Genome(spark, root)
-    sam = _paired_records(reads, genome)
+    sam = paired_records(reads, genome)
     amap, _ = I.alt_map(spark, root)
     blocks = ALT.alt_blocks(amap)
     hits = sam.where(F.col("rb").isNotNull()).select(
@@ -335,15 +336,6 @@ def _all_reads(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(R.normalize_reads(I.reads_with_delivery(spark, root)))
 
 
-def _filtered_chains(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
-    k = genome.k
-    m = S.exact_matches(S.read_kmers(reads, k), genome.kmers, k)
-    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
-    ch = CH.chain_weights(CH.chain_seeds(places))
-    ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
-    return cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
-
-
 REGION_COLUMNS = ["path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "rb", "re", "score", "cigar", "nm", "md"]
 
 
@@ -578,22 +570,21 @@ def sw_pair_mates(spark: SparkSession, root: str) -> DataFrame:
 
 def align_sw_paired(spark: SparkSession, root: str) -> DataFrame:
     """Mate files aligned by local alignment: proper pairs take their chosen hits as
-    primary with MAPQ max(own, min(pair MAPQ, own + 40)); other reads keep their resolved
-    hits; pair flags and mate fields as for paired alignments."""
+    primary with MAPQ max(own, min(pair MAPQ, own + 40)), and their other parts as
+    supplementary rows; other reads keep their resolved hits; pair flags and mate fields as for paired alignments."""
     from ..operators import pairing as P
     from ..operators import sw as W
     reads, genome, marked, m1, m2, model, pairs, o = _sw_pair_parts(spark, root)
     rec = marked.withColumn("mapq", W.sw_mapq(o)).withColumn("nth", F.col("rank") + 1) \
         .withColumn("kind", F.when(F.col("rank") == 0, "primary").otherwise("supplementary"))
-    rp = reads.select(*KEY, *P.PAIR, "mate")
-    chosen = pairs.where("proper").select(*P.PAIR, "pair_q", F.lit(1).alias("mate"), F.col("a_chain_id").alias("chain_id")) \
-        .unionByName(pairs.where("proper").select(*P.PAIR, "pair_q", F.lit(2).alias("mate"), F.col("b_chain_id").alias("chain_id")))
-    chosen = chosen.join(rp, [*P.PAIR, "mate"]).select(*KEY, "chain_id", "pair_q")
-    prim = rec.join(chosen, [*KEY, "chain_id"]).withColumn(
-        "mapq", F.greatest(F.col("mapq"), F.least(F.col("pair_q"), F.col("mapq") + 40)).cast("int")) \
-        .withColumn("nth", F.lit(1)).withColumn("kind", F.lit("primary")).withColumn("proper", F.lit(True)).drop("pair_q")
-    rest = rec.join(chosen.select(*KEY), KEY, "left_anti").withColumn("proper", F.lit(False))
-    records = prim.unionByName(rest)
+    near = reads.join(P.close_pairs(m1, m2, model), P.PAIR, "left_semi").select(*KEY, F.lit(True).alias("near"))
+    rec = rec.join(P.chosen_hits(pairs, reads), KEY, "left").join(near, KEY, "left")
+    mine, paired = F.col("chain_id") == F.col("taken"), F.col("taken").isNotNull()
+    better = F.greatest("mapq", F.least(F.col("pair_q"), F.col("mapq") + 40)).cast("int")
+    records = (rec.withColumn("mapq", F.when(mine, better).otherwise(F.col("mapq")))
+               .withColumn("nth", F.when(mine, 1).when(paired, F.col("nth") + 1).otherwise(F.col("nth")))
+               .withColumn("kind", F.when(mine, "primary").when(paired, "supplementary").otherwise(F.col("kind")))
+               .withColumn("proper", paired | F.col("near").isNotNull()).drop("taken", "pair_q", "near"))
     sam = M.format_sam(records, reads, None, soft_clip_supplementary=True, carry=("proper",))
     return P.pair_flags(sam, reads).select(*SAM_COLUMNS)
 

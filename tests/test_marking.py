@@ -1,9 +1,13 @@
 """Choosing among a read's chains and regions, and placing reads of known origin."""
 
 import os
+import random
+import types
 
+import pytest
 
-from seqweave.operators import alt, chains, mem, pairing
+from seqweave.operators import alt, backtrack, chains, mem, pairing
+from seqweave.operators import genome as genomes
 from seqweave.plans import align_jobs
 
 KEY = "path string, read_id long, "
@@ -49,3 +53,72 @@ def test_reads_return_to_their_origin(spark):
     assert sum(r.n_reads for r in bands) == spark.read.parquet(f"{folder}/read_truth.parquet").count()
     sure = [r for r in bands if r.band in ("30-39", "40-49", "50-59", "60")]
     assert sum(r.n_right for r in sure) >= 0.98 * sum(r.n_reads for r in sure) > 0
+
+
+@pytest.fixture(scope="module")
+def genome(spark):
+    """A made-up genome: ``main`` with one stretch of 600 bases twice, and an ALT contig."""
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    repeat = text(600)
+    main, alt_seq = text(6000) + repeat + text(6000) + repeat + text(6000), text(3000)
+    rows = [("g", c, i, at, seq[at:at + 60]) for i, (c, seq) in enumerate([("main", main), ("extra", alt_seq)]) for at in range(0, len(seq), 60)]
+    tiles = genomes.tiles(spark.createDataFrame(rows, "path string, contig string, corder int, start long, piece string"))
+    return {"main": main, "extra": alt_seq}, types.SimpleNamespace(
+        k=19, tiles=tiles, kmers=genomes.kmer_positions(tiles, 19),
+        lengths=spark.createDataFrame([("main", len(main)), ("extra", len(alt_seq))], "contig string, clen int"),
+        alt=spark.createDataFrame([("extra", True)], "contig string, is_alt boolean"))
+
+
+def test_pairs_settle_repeats_and_alt_contigs(spark, genome):
+    texts, tables = genome
+    rng = random.Random(6)
+    # Unique pairs for the insert-size model, then one with its second mate in the repeat's later copy, one on the ALT contig.
+    starts = [("main", 100 + 250 * i, 300 + rng.randrange(-20, 20)) for i in range(20)] + [("main", 12500, 300), ("main", 12450, 310), ("extra", 1000, 300)]
+    swap = str.maketrans("ACGT", "TGCA")
+    rows = []
+    for i, (contig, at, size) in enumerate(starts):
+        whole = texts[contig][at:at + size]
+        for mate, seq in ((1, whole[:100]), (2, whole[-100:].translate(swap)[::-1])):
+            rows.append(("f", 2 * i + mate, f"r{i}", seq, "I" * 100, None, None, "f", i, mate))
+    # A split read: two distant halves, the first of them beside its mate.
+    rows += [("f", 900, "split", texts["main"][3000:3080] + texts["main"][16000:16070], "I" * 150, None, None, "f", 99, 1),
+             ("f", 901, "split", texts["main"][3200:3300].translate(swap)[::-1], "I" * 100, None, None, "f", 99, 2)]
+    reads = spark.createDataFrame(rows, KEY + "name string, seq string, qual string, read_group string, library string, pair_path string, pair_id long, mate int")
+    sam = align_jobs.paired_records(reads, tables).select("qname", "flag", "rname", "pos", "mapq", "kind", "tags").collect()
+    first = {(r.qname, r.flag & 0xC0): r for r in sam if r.kind == "primary"}
+    assert len(first) == 2 * len(starts) + 2 and all(r.flag & 2 for r in first.values())
+    for i, (contig, at, size) in enumerate(starts):
+        assert [(r.rname, r.pos) for r in (first[f"r{i}", 64], first[f"r{i}", 128])] == [(contig, at + 1), (contig, at + size - 99)]
+    assert 0 < first["r20", 128].mapq <= 40 and "XA" in first["r20", 128].tags
+    assert [r.pos for r in sam if r.kind == "supplementary"] == [16001]
+
+
+def test_near_copies_lower_the_mapping_quality(spark, genome):
+    texts, tables = genome
+    read = texts["main"][6200:6300]
+    # The second copy of the stretch with one base changed: the read still fits the first copy best.
+    at = 12600 + 250
+    other = texts["main"][:at] + ("A" if texts["main"][at] != "A" else "C") + texts["main"][at + 1:]
+    rows = [("g", "main", 0, i, other[i:i + 60]) for i in range(0, len(other), 60)]
+    tiles = genomes.tiles(spark.createDataFrame(rows, "path string, contig string, corder int, start long, piece string"))
+    near = types.SimpleNamespace(**{**vars(tables), "tiles": tiles, "kmers": genomes.kmer_positions(tiles, 19)})
+    reads = spark.createDataFrame([("f", 1, "r", read, "I" * 100, None)], KEY + "name string, seq string, qual string, read_group string")
+    row = align_jobs.mem_records(reads, near).first()
+    assert row.pos == 6201 and row.mapq < 40 and row.tags["XA"].count(";") == 1
+
+
+def test_lifted_ends_inside_inserted_bases(spark):
+    blocks = spark.createDataFrame([("x", "M", 0, 100, "chr1", 500, 600, False, 300), ("x", "I", 100, 120, "chr1", 600, 600, False, 300), ("x", "M", 120, 300, "chr1", 600, 780, False, 300)],
+                                   "alt string, op string, alt_start int, alt_end int, rname string, ref_start int, ref_end int, is_rev boolean, alt_len int")
+    hits = spark.createDataFrame([("f", 1, "r", "x", 50, 110, False), ("f", 2, "r", "x", 50, 100, False), ("f", 3, "r", "x", 105, 130, True)],
+                                 "path string, line_no long, qname string, alt string, alt_start int, alt_end int, is_rev boolean")
+    assert {r.line_no: (r.lifted_start, r.lifted_end) for r in alt.lift_hits(hits, blocks).collect()} == {1: (550, 600), 2: (550, 600), 3: (600, 610)}
+
+
+def test_read_groups_without_pairs_have_a_failed_model(spark):
+    picked = spark.createDataFrame([("a", 1, "c", False, 5, 1, 0, 37)], KEY + "contig string, is_rev boolean, pos int, x0 int, x1 int, mapq int")
+    reads = spark.createDataFrame([("a", 1, "ACGT")], KEY + "seq string")
+    pairs = spark.createDataFrame([("a", "b", "rg1"), ("c", "d", "unread")], "r1_path string, r2_path string, read_group string")
+    [row] = backtrack.insert_model(picked, reads, pairs).collect()
+    assert (row.read_group, row.n, row.p50, row.failed) == ("rg1", 0, None, True)
