@@ -65,7 +65,7 @@ class View:
         both, n1, n0 = np.bincount(column, minlength=len(keys)), y.sum(), len(y) - y.sum()
         share = both / len(y)
         z = np.abs(good / n1 - (both - good) / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
-        chosen = (z > 4) & (both >= max(4, len(y) / 200))
+        chosen = (z > 4) & (both >= 4)
         place = np.cumsum(chosen) - 1
         keep = chosen[column]
         keys, column, owner = keys[chosen], place[column[keep]], owner[keep]

@@ -103,3 +103,13 @@ def test_quality_on_held_out_documents(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, ok in got.items() if ok}
     assert quality.fit_quality(docs, seen.limit(5)) is None
     assert quality.keep_good(docs, None).count() == 901
+
+
+def test_quality_learns_rare_insults():
+    # Made-up words; one insult is common, the other is in 10 of 3,000 labelled documents.
+    rng = random.Random(5)
+    row = lambda *extra: (quality.content_features(" ".join([*(f"w{rng.randrange(400)}" for _ in range(60)), *extra])),
+                          quality.metadata_features("", "en", "s1"))
+    labelled = [(*row(*(["dolt"] if i % 300 == 7 else ["blockhead"] if i % 10 == 3 else [])), int(i % 300 != 7 and i % 10 != 3)) for i in range(3000)]
+    (content, _), _ = quality.co_train(labelled, [])
+    assert all(content.score(row("dolt")[0]) < 0 < content.score(row()[0]) for _ in range(20))
