@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -65,22 +66,27 @@ class ItemIndex:
 
     def matches(self, text: str) -> dict[int, tuple[float, int, int]]:
         """Best ``(similarity, first word, words)`` for each item found in ``text``."""
-        get = self.words.get
-        ids = np.fromiter((get(w, 0) for w in _WORD.findall(text.lower())), np.int64)
+        get, words = self.words.get, _WORD.findall(text.lower())
+        ids = np.fromiter((get(w, 0) for w in words), np.int64, len(words))
         found: dict[int, tuple[float, int, int]] = {}
         hits = {}
         for k, known in self.known.items():
             if len(ids) >= k:
                 codes = _codes(ids, k)
                 at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-                hits[k] = codes, np.concatenate(([0], np.cumsum(known[at] == codes)))
-        if not any(total[-1] for _, total in hits.values()):
+                hits[k] = np.concatenate(([0], np.cumsum(known[at] == codes)))
+        if not any(total[-1] for total in hits.values()):
             return found
+        # Words of no item get numbers of their own; with one code for all of them, their
+        # shingles would vote alike on every bit and pull the fingerprint away from the item's.
+        unknown = np.flatnonzero(ids == 0)
+        ids[unknown] = [crc32(words[i].encode("utf-8", "replace")) | 1 << 32 for i in unknown.tolist()]
+        every = {k: _codes(ids, k) for k in hits}
         for size, table in self.sizes.items():
             k, width = min(SHINGLE, size), min(size, len(ids))
             if width < k:
                 continue
-            codes, total = hits[k]
+            codes, total = every[k], hits[k]
             n = width - k + 1
             # A window this similar to an item shares at least so many shingles with the items.
             least = self.threshold / (1 + self.threshold) * (n + size - k + 1) - 1e-9

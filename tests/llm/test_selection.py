@@ -39,6 +39,20 @@ def test_leaks_match_search(spark):
     assert {k: round(v, 9) for k, v in got.items()} == {k: round(v, 9) for k, v in want.items()}
 
 
+@pytest.mark.parametrize("size, changed", [(50, 1), (100, 2), (200, 4), (300, 6)])
+def test_leaks_with_replaced_inner_words(size, changed):
+    # Made-up items; the copies have inner words replaced by words that no item contains.
+    rng = random.Random(size)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(size))) for i in range(40)]
+    index = decontamination.ItemIndex(items, 0.8, 20)
+    for i, text in items:
+        words = text.split()
+        for c in range(changed):
+            words[(c + 1) * size // (changed + 1)] = f"new{i}x{c}"
+        copy = " ".join([*(f"before{n}" for n in range(30)), *words, *(f"after{n}" for n in range(30))])
+        assert index.matches(copy)[i][0] == pytest.approx(plain_matches(copy, text))
+
+
 def mixture_rows():
     rng = random.Random(2)
     sizes = {"big": 300, "mid": 60, "small": 20, None: 30}
