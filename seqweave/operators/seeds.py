@@ -83,18 +83,22 @@ def interval_union_length(spans: Column) -> Column:
     return out["tot"]
 
 
+def with_repeat_share(places: DataFrame, max_occ: int = MAX_OCC, key: list[str] = READ_KEY) -> DataFrame:
+    """All places, with frac_rep: the share of the read covered by spans of over ``max_occ`` places."""
+    rep = places.where(F.col("occ") > max_occ).select(*key, "qb", "qe").distinct().groupBy(*key).agg(
+        interval_union_length(F.collect_list(F.struct("qb", "qe"))).alias("rep_len"))
+    return places.join(rep, key, "left").withColumn(
+        "frac_rep", F.coalesce(F.col("rep_len") / F.col("rlen"), F.lit(0.0)).cast("double")).drop("rep_len")
+
+
 def cap_repeats(places: DataFrame, max_occ: int = MAX_OCC, key: list[str] = READ_KEY) -> DataFrame:
     """Keep at most ``max_occ`` evenly spaced places per span (sorted by contig order,
     rb, strand; every ``floor(occ / max_occ)``-th) and add frac_rep, the share of the
     read covered by over-limit spans."""
     w = Window.partitionBy(*key, "qb", "qe").orderBy("corder", "rb", "is_rev")
     step = F.greatest(F.floor(F.col("occ") / max_occ), F.lit(1))
-    p = places.withColumn("i", F.row_number().over(w) - 1)
-    kept = p.where((F.col("occ") <= max_occ) | (((F.col("i") % step) == 0) & (F.col("i") / step < max_occ)))
-    rep = places.where(F.col("occ") > max_occ).select(*key, "qb", "qe").distinct().groupBy(*key).agg(
-        interval_union_length(F.collect_list(F.struct("qb", "qe"))).alias("rep_len"))
-    out = kept.join(rep, key, "left")
-    return out.withColumn("frac_rep", F.coalesce(F.col("rep_len") / F.col("rlen"), F.lit(0.0)).cast("double")).drop("rep_len", "i")
+    p = with_repeat_share(places, max_occ, key).withColumn("i", F.row_number().over(w) - 1)
+    return p.where((F.col("occ") <= max_occ) | (((F.col("i") % step) == 0) & (F.col("i") / step < max_occ))).drop("i")
 
 
 def longest_cover_histogram(reads: DataFrame, smems: DataFrame, key: list[str] = READ_KEY, cap: int = 255,

@@ -45,7 +45,7 @@ class Genome:
 
 def _filtered_chains(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
     m = cut_lineage(S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k))
-    ch = CH.chain_weights(CH.chain_seeds(S.cap_repeats(S.seed_places(m, genome.k))))
+    ch = CH.chain_weights(CH.chain_seeds(S.with_repeat_share(S.seed_places(m, genome.k))))
     ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
     return cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
 
@@ -274,7 +274,7 @@ def _sw_hits(spark: SparkSession, root: str):
     genome = Genome(spark, root, k=o.min_seed_len)
     k = genome.k
     m = S.exact_matches(S.read_kmers(reads, k), genome.kmers, k)
-    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    places = S.with_repeat_share(S.smem_places(m, S.super_maximal(m)))
     ch = cut_lineage(W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=o.band))))
     reg = M.extend_chains(ch, reads, genome.tiles, genome.lengths, o)
     reg = reg.join(ch.select(*KEY, "chain_id", "n_seeds"), [*KEY, "chain_id"]).where(F.col("score") >= o.min_score)
@@ -287,7 +287,7 @@ def prune_weak_chains(spark: SparkSession, root: str) -> DataFrame:
     reads = _sw_reads(spark, root)
     genome = Genome(spark, root, k=W.SW.min_seed_len)
     m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
-    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    places = S.with_repeat_share(S.smem_places(m, S.super_maximal(m)))
     ch = W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=W.SW.band)))
     return ch.select("path", "read_id", "chain_id", "contig", "is_rev", "qb", "qe", "weight", "n_seeds")
 
@@ -454,7 +454,7 @@ def rescore_long_read_seeds(spark: SparkSession, root: str) -> DataFrame:
                                   F.regexp_replace(F.upper("seq"), "[^ACGT]", "N").alias("seq")))
     genome = Genome(spark, root, k=o.min_seed_len)
     m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
-    places = cut_lineage(S.cap_repeats(S.smem_places(m, S.super_maximal(m))))
+    places = cut_lineage(S.with_repeat_share(S.smem_places(m, S.super_maximal(m))))
     p = places.join(reads, KEY).withColumn("len", F.col("qe") - F.col("qb"))
     check = (F.col("len") < min_len) & (F.lit(min_len) <= 0.05 * F.col("rlen"))
     sseq = F.when(F.col("is_rev"), reverse_complement("seq")).otherwise(F.col("seq"))
@@ -540,7 +540,7 @@ def _sw_pair_parts(spark: SparkSession, root: str):
     reads = cut_lineage(mate_file_reads(spark, root))
     genome = Genome(spark, root, k=o.min_seed_len)
     m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
-    places = S.cap_repeats(S.smem_places(m, S.super_maximal(m)))
+    places = S.with_repeat_share(S.smem_places(m, S.super_maximal(m)))
     ch = cut_lineage(W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=o.band))))
     reg = M.extend_chains(ch, reads, genome.tiles, genome.lengths, o)
     reg = reg.join(ch.select(*KEY, "chain_id", "n_seeds"), [*KEY, "chain_id"]).where(F.col("score") >= o.min_score)

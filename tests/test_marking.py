@@ -108,6 +108,21 @@ def test_near_copies_lower_the_mapping_quality(spark, genome):
     assert row.pos == 6201 and row.mapq < 40 and row.tags["XA"].count(";") == 1
 
 
+def test_every_copy_of_a_long_repeat_is_tried(spark):
+    # A made-up contig with 560 copies of 70 bases, each followed by bases of its own.
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    unit = text(70)
+    main = text(3000) + "".join(unit + text(60) for _ in range(560)) + text(3000)
+    rows = [("g", "main", 0, i, main[i:i + 60]) for i in range(0, len(main), 60)]
+    tiles = genomes.tiles(spark.createDataFrame(rows, "path string, contig string, corder int, start long, piece string"))
+    tables = types.SimpleNamespace(k=19, tiles=tiles, kmers=genomes.kmer_positions(tiles, 19), lengths=spark.createDataFrame([("main", len(main))], "contig string, clen int"),
+                                   alt=spark.createDataFrame([], "contig string, is_alt boolean"))
+    reads = spark.createDataFrame([("f", 1, "r", unit, "I" * 70, None)], KEY + "name string, seq string, qual string, read_group string")
+    places = {r.rb for r in align_jobs.aligned_regions(reads, tables).select("rb").collect()}
+    assert places == {3000 + 130 * i for i in range(560)}
+
+
 def test_lifted_ends_inside_inserted_bases(spark):
     blocks = spark.createDataFrame([("x", "M", 0, 100, "chr1", 500, 600, False, 300), ("x", "I", 100, 120, "chr1", 600, 600, False, 300), ("x", "M", 120, 300, "chr1", 600, 780, False, 300)],
                                    "alt string, op string, alt_start int, alt_end int, rname string, ref_start int, ref_end int, is_rev boolean, alt_len int")
