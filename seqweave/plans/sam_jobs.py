@@ -201,8 +201,9 @@ def hla_typing(spark: SparkSession, root: str) -> DataFrame:
 
 def _alt_adjusted(spark: SparkSession, root: str):
     """Primary records with their XA hits, lifted, scored and grouped; returns
-    (records, per-hit table, adjustment)."""
-    rec = I.sam_records(spark, root).where(A.is_primary() & ~A.bit("flag", A.UNMAPPED) & (F.col("cigar") != "*"))
+    (all records, per-hit table, adjustment)."""
+    every = I.sam_records(spark, root)
+    rec = every.where(A.is_primary() & ~A.bit("flag", A.UNMAPPED) & (F.col("cigar") != "*"))
     amap, _ = I.alt_map(spark, root)
     blocks = ALT.alt_blocks(amap)
     alts = _alt_contigs(spark, root).select(F.col("name").alias("rname0"), F.lit(True).alias("is_alt"))
@@ -214,28 +215,28 @@ def _alt_adjusted(spark: SparkSession, root: str):
                  (F.col("pos") - 1 + C.ref_length(F.col("ops"))).alias("e0"), score.alias("score"),
                  A.bit("flag", A.REVERSE).alias("is_rev"), "mapq", "cigar", "flag")
     x = x.join(alts, "rname0", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
-    lift_in = x.where("is_alt").select("path", F.col("line_no") * 1000 + F.col("alt_index"), "qname",
-                                       F.col("rname0").alias("alt"), F.col("s0").alias("alt_start"),
-                                       F.col("e0").alias("alt_end"), "is_rev").toDF(
-        "path", "line_no", "qname", "alt", "alt_start", "alt_end", "is_rev")
-    lifted = ALT.lift_hits(lift_in, blocks).select(
-        "path", (F.col("line_no") / 1000).cast("long").alias("line_no"), (F.col("line_no") % 1000).cast("int").alias("alt_index"),
-        F.col("rname").alias("l_rname"), F.col("lifted_start").alias("l_s"), F.col("lifted_end").alias("l_e"))
+    lift_in = x.where("is_alt").select("path", "line_no", "alt_index", "qname", F.col("rname0").alias("alt"),
+                                       F.col("s0").alias("alt_start"), F.col("e0").alias("alt_end"), "is_rev")
+    lifted = ALT.lift_hits(lift_in, blocks, carry=("alt_index",)).select(
+        "path", "line_no", "alt_index", F.col("rname").alias("l_rname"), F.col("lifted_start").alias("l_s"), F.col("lifted_end").alias("l_e"))
     x = x.join(lifted, ["path", "line_no", "alt_index"], "left")
     hits = x.select("path", "line_no", "alt_index", "qname", "rname0", "s0", "is_alt", "is_rev", "score", "mapq", "cigar", "flag",
                     F.coalesce("l_rname", "rname0").alias("rname"), F.coalesce("l_s", "s0").alias("start"),
                     F.coalesce("l_e", "e0").alias("end"))
     adj = ALT.adjust_alt_mapq(hits, ["path", "line_no"])
-    return rec, hits, adj
+    return every, hits, adj
 
 
 def adjust_alt_mapq(spark: SparkSession, root: str) -> DataFrame:
-    """Primary records with MAPQ re-estimated between groups of hits that overlap after
-    lifting ALT hits to the primary assembly (om keeps the old value), plus one ALT
-    supplementary row per XA hit on an ALT contig in the reported hit's group."""
+    """All records, the mapped primary ones with MAPQ re-estimated between groups of hits that
+    overlap after lifting ALT hits to the primary assembly (om keeps the old value), plus one
+    ALT supplementary row per XA hit on an ALT contig in the reported hit's group.  Unmapped,
+    secondary and supplementary records stay as they are, with a null om."""
     rec, hits, adj = _alt_adjusted(spark, root)
-    main = adj.join(rec.select("path", "line_no", "qname", "flag", "rname", "pos", "cigar"), ["path", "line_no"]).select(
-        "path", "line_no", F.lit(0).alias("alt_index"), "qname", "flag", "rname", "pos", "cigar", "mapq", "om")
+    main = rec.select("path", "line_no", "qname", "flag", "rname", "pos", "cigar", F.col("mapq").alias("own")).join(
+        adj, ["path", "line_no"], "left").select(
+        "path", "line_no", F.lit(0).alias("alt_index"), "qname", "flag", "rname", "pos", "cigar",
+        F.coalesce("mapq", "own").alias("mapq"), "om")
     members = ALT.group_lifted_hits(hits, ["path", "line_no"])
     supp = members.join(adj.select("path", "line_no", F.col("grp").alias("rep_grp"), F.col("mapq").alias("new_mapq")),
                         ["path", "line_no"]).where((F.col("grp") == F.col("rep_grp")) & F.col("is_alt") & (F.col("alt_index") > 0))

@@ -8,7 +8,7 @@ import pytest
 
 from seqweave.operators import alt, backtrack, chains, mem, pairing
 from seqweave.operators import genome as genomes
-from seqweave.plans import align_jobs
+from seqweave.plans import align_jobs, sam_jobs
 
 KEY = "path string, read_id long, "
 
@@ -131,6 +131,18 @@ def test_lifted_ends_inside_inserted_bases(spark):
     assert {r.line_no: (r.lifted_start, r.lifted_end) for r in alt.lift_hits(hits, blocks).collect()} == {1: (550, 600), 2: (550, 600), 3: (600, 610)}
 
 
+def test_alt_adjustment_returns_every_record(spark, tmp_path):
+    # Made-up records; the first has 1,100 further hits on an ALT contig that lies over its own place.
+    row = lambda name, flag, pos, *tags: "\t".join([name, str(flag), "chr1" if pos else "*", str(pos), "30", "100M" if pos else "*", "*", "0", "0", "A" * 100, "I" * 100, *tags])
+    far = "".join(f"alt1,+{i + 1},100M,0;" for i in range(1100))
+    sam = [row("a", 0, 501, "NM:i:0", "XA:Z:" + far), row("b", 4, 0), row("a", 256, 9001), row("a", 2048, 8001), row("c", 16, 7001)]
+    spark.createDataFrame([("aln/x.sam", i, line) for i, line in enumerate(sam)], "path string, line_no long, line string").write.parquet(f"{tmp_path}/sam_lines.parquet")
+    spark.createDataFrame([(0, "alt1\t0\tchr1\t501\t60\t3000M\t*\t0\t0\t*\t*\tNM:i:0")], "line_no long, line string").write.parquet(f"{tmp_path}/alt_map_lines.parquet")
+    got = sam_jobs.adjust_alt_mapq(spark, str(tmp_path)).collect()
+    assert {r.line_no: (r.flag, r.om) for r in got if r.alt_index == 0} == {0: (0, 30), 1: (4, None), 2: (256, None), 3: (2048, None), 4: (16, 30)}
+    assert sorted(r.alt_index for r in got if r.alt_index) == list(range(1, 1101)) and len(got) == 1105
+
+
 def test_read_groups_without_pairs_have_a_failed_model(spark):
     picked = spark.createDataFrame([("a", 1, "c", False, 5, 1, 0, 37)], KEY + "contig string, is_rev boolean, pos int, x0 int, x1 int, mapq int")
     reads = spark.createDataFrame([("a", 1, "ACGT")], KEY + "seq string")
