@@ -476,7 +476,7 @@ def rescore_long_read_seeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rescue_mates(spark: SparkSession, root: str) -> DataFrame:
-    """Mates found by local alignment in the window implied by their partner's best hit
+    """Mates found by local alignment in the windows implied by their partner's near-best hits
     and the insert-size model, for pairs of the mate files without a proper placement."""
     from ..operators import pairing as P
     reads = cut_lineage(mate_file_reads(spark, root))
@@ -613,7 +613,7 @@ def backtrack_rescue(spark: SparkSession, root: str) -> DataFrame:
     def side(m, prefix):
         a = anc.where(F.col("mate") == m)
         cols = [*P.PAIR] + (["library"] if m == 1 else [])
-        return a.select(*cols, F.lit(0).alias(prefix + "rank"), F.col("contig").alias(prefix + "contig"),
+        return a.select(*cols, F.lit(0).alias(prefix + "rank"), F.lit(0).alias(prefix + "score"), F.col("contig").alias(prefix + "contig"),
                         F.col("is_rev").alias(prefix + "is_rev"), (F.col("pos") - 1).alias(prefix + "rb"),
                         (F.col("pos") - 1 + F.col("rlen")).alias(prefix + "re"))
 

@@ -123,6 +123,29 @@ def test_every_copy_of_a_long_repeat_is_tried(spark):
     assert places == {3000 + 130 * i for i in range(560)}
 
 
+def test_mates_are_rescued_beside_any_near_best_hit(spark, genome):
+    texts, tables = genome
+    main, swap = texts["main"], str.maketrans("ACGT", "TGCA")
+    turned = lambda s: s.translate(swap)[::-1]
+    # Made-up pairs.  1: the anchor's true place, in a repeat, ranks second.  2: reverse-forward library.
+    # 3: the mate hangs over the contig's end.  4 and 5: both mates on the forward strand, anchor first or second.
+    end = len(main)
+    anchors = [(1, "fr", 1, 0, 6450, 100), (1, "fr", 1, 1, 13050, 100), (2, "rf", 1, 0, 3000, 100), (3, "fr", 1, 0, end - 141, 100),
+               (4, "ff", 1, 0, 2000, 100), (5, "ff", 2, 0, 2000, 100)]
+    mates = {1: (2, turned(main[13250:13350])), 2: (2, turned(main[2650:2750])), 3: (2, turned(main[end - 40:] + "ACCA" * 15)),
+             4: (2, main[2300:2400]), 5: (1, main[1700:1800])}
+    side = lambda mate, p: spark.createDataFrame([("f", i, lib, rank, "main", False, at, at + 100, score) for i, lib, m, rank, at, score in anchors if m == mate],
+        f"pair_path string, pair_id long, library string, {p}rank int, {p}contig string, {p}is_rev boolean, {p}rb int, {p}re int, {p}score int")
+    reads = spark.createDataFrame([("f", i, m, seq, {2: "rf", 4: "ff", 5: "ff"}.get(i, "fr")) for i, (m, seq) in mates.items()],
+                                  "pair_path string, pair_id long, mate int, seq string, library string")
+    model = spark.createDataFrame([(o, o.upper(), 200, 400, False) for o in ("fr", "rf", "ff")], "library string, orientation string, low int, high int, failed boolean")
+    none = spark.createDataFrame([], "pair_path string, pair_id long, proper boolean")
+    found = pairing.rescue_mates(side(1, "a_"), side(2, "b_").drop("library"), none, reads, model, tables.tiles, tables.lengths).collect()
+    assert {r.pair_id: (r.mate, r.rb, r.is_rev) for r in found} == {
+        1: (2, 13250, True), 2: (2, 2650, True), 3: (2, end - 40, True), 4: (2, 2300, False), 5: (1, 1700, False)}
+    assert len(found) == 5
+
+
 def test_lifted_ends_inside_inserted_bases(spark):
     blocks = spark.createDataFrame([("x", "M", 0, 100, "chr1", 500, 600, False, 300), ("x", "I", 100, 120, "chr1", 600, 600, False, 300), ("x", "M", 120, 300, "chr1", 600, 780, False, 300)],
                                    "alt string, op string, alt_start int, alt_end int, rname string, ref_start int, ref_end int, is_rev boolean, alt_len int")
