@@ -38,8 +38,8 @@ class MemOptions:
     min_score: int = 30
     mask_level: float = 0.5
     xa_ratio: float = 0.8
-    max_xa: int = 5
-    max_xa_alt: int = 200
+    max_xa: int | None = None
+    max_xa_alt: int | None = None
     drop_ratio: float = 0.5
 
 
@@ -251,8 +251,8 @@ def select_records(marked: DataFrame, o: MemOptions = MemOptions(), key: list[st
 
 def alternative_tags(marked: DataFrame, o: MemOptions = MemOptions(), key: list[str] = READ_KEY) -> DataFrame:
     """key, chain_id (a reported primary), xa: secondaries scoring at least xa_ratio of
-    their parent, as ``contig,+pos,cigar,nm;`` entries, all or none (up to max_xa, or
-    max_xa_alt when one of them is on an ALT contig)."""
+    their parent, as ``contig,+pos,cigar,nm;`` entries.  With max_xa set (or max_xa_alt, when
+    one of them is on an ALT contig), longer lists are left out."""
     par = marked.where(F.col("parent") == -1).select(*key, F.col("chain_id").alias("parent"), F.col("score").alias("p_score"))
     sec = marked.where(F.col("parent") >= 0).join(par, [*key, "parent"]).where(F.col("score") >= o.xa_ratio * F.col("p_score"))
     ent = F.concat(F.col("contig"), F.lit(","), F.when(F.col("is_rev"), "-").otherwise("+"), (F.col("rb") + 1).cast("string"),
@@ -260,8 +260,8 @@ def alternative_tags(marked: DataFrame, o: MemOptions = MemOptions(), key: list[
     g = sec.groupBy(*key, "parent").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", ent.alias("e")))),
                                                                    lambda x: x["e"]), "").alias("xa"),
                                          F.count(F.lit(1)).alias("n"), F.max(F.col("is_alt").cast("int")).alias("any_alt"))
-    limit = F.when(F.col("any_alt") == 1, o.max_xa_alt).otherwise(o.max_xa)
-    return g.where(F.col("n") <= limit).select(*key, F.col("parent").alias("chain_id"), "xa")
+    limit = F.when(F.col("any_alt") == 1, F.lit(o.max_xa_alt).cast("int")).otherwise(F.lit(o.max_xa).cast("int"))
+    return g.where(limit.isNull() | (F.col("n") <= limit)).select(*key, F.col("parent").alias("chain_id"), "xa")
 
 
 def with_nm_md(regions: DataFrame, reads: DataFrame, tiles: DataFrame, key: list[str] = READ_KEY) -> DataFrame:

@@ -146,6 +146,14 @@ def test_mates_are_rescued_beside_any_near_best_hit(spark, genome):
     assert len(found) == 5
 
 
+def test_long_lists_of_alternative_hits_are_kept(spark):
+    rows = [("f", read, i, -1 if i == 0 else 0, "x", False, 10 * i, 50, "50M", 0, i, read == 2 and i > 0) for read, n in ((1, 7), (2, 251)) for i in range(n)]
+    marked = spark.createDataFrame(rows, KEY + "chain_id int, parent int, contig string, is_rev boolean, rb int, score int, cigar string, nm int, `rank` int, is_alt boolean")
+    count = lambda o: {r.read_id: r.xa.count(";") for r in mem.alternative_tags(marked, o).collect()}
+    assert count(mem.MemOptions()) == {1: 6, 2: 250}
+    assert count(mem.MemOptions(max_xa=5)) == {2: 250} and count(mem.MemOptions(max_xa_alt=200)) == {1: 6}
+
+
 def test_lifted_ends_inside_inserted_bases(spark):
     blocks = spark.createDataFrame([("x", "M", 0, 100, "chr1", 500, 600, False, 300), ("x", "I", 100, 120, "chr1", 600, 600, False, 300), ("x", "M", 120, 300, "chr1", 600, 780, False, 300)],
                                    "alt string, op string, alt_start int, alt_end int, rname string, ref_start int, ref_end int, is_rev boolean, alt_len int")
