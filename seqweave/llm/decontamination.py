@@ -125,7 +125,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, radius
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     found = None
     for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).select("item_id", "text")
         part = texts.mapInArrow(_matcher([tuple(r) for r in chosen.collect()], threshold, radius), MATCH_SCHEMA)
         found = part if found is None else found.union(part)
     return found

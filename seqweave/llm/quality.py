@@ -9,9 +9,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqweave.llm.storage import stored
+
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _COLUMNS = ["doc_id", "text", "lang", "source"]
 SCORE_SCHEMA = "doc_id long, content_score double, metadata_score double, p_good double, accepted boolean"
@@ -80,6 +82,15 @@ class View:
         view.scale = _newton(np.array([view.score(r) for r in held])[:, None], held_y)
         return view
 
+    def scores(self, rows: pa.ListArray) -> np.ndarray:
+        """Log-odds of many documents at once."""
+        flat, sizes = rows.flatten().to_numpy(), rows.value_lengths().to_numpy()
+        total = np.full(len(rows), self.bias)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, flat), len(self.keys) - 1)
+            total += np.bincount(np.repeat(np.arange(len(rows)), sizes), self.weights[at] * (self.keys[at] == flat), len(rows))
+        return np.clip(self.scale[0] * total + self.scale[1], -30, 30)
+
     def score(self, features: np.ndarray) -> float:
         total = self.bias
         if len(self.keys):
@@ -88,36 +99,35 @@ class View:
         return float(np.clip(self.scale[0] * total + self.scale[1], -30, 30))
 
 
-def co_train(labelled: list[tuple], pool: list[tuple], rounds: int = 4, step: int = 1000, sure: float = 0.97):
+def co_train(labelled: list[tuple], surest=None, rounds: int = 4, step: int = 1000, sure: float = 0.97):
     """Fit both views and their combination.
 
-    ``labelled`` holds ``(content, metadata, good)`` and ``pool`` ``(content, metadata)``.  In
-    each round either view labels up to ``step`` pool rows it is surest of, at least ``sure``
-    and in the class ratio of the labels.  The other view learns from them unless it clearly
-    disagrees.  Every fifth labelled row is held out to calibrate the views and to weigh them
-    against each other; a view whose weight would be negative is left out.
+    ``labelled`` holds ``(content, metadata, good)``.  After each round
+    ``surest(views, limit, taken, step)`` gives the unlabelled documents that a view is surest of,
+    as ``(view, log-odds, doc_id, content, metadata)``: at most ``step`` for each view and class,
+    surest first, without the ids in ``taken[view]``.  The other view learns from them, in the
+    class ratio of the labels.  Every fifth labelled row is held out to calibrate the views and to
+    weigh them against each other; a view whose weight would be negative is left out.
     """
     y = np.array([r[2] for r in labelled], float)
     held = np.arange(len(y)) % 5 == 0
-    learned = [{}, {}]  # pool row -> label given by the other view
+    learned = [{}, {}]  # document -> (features, label given by the other view)
     limit = np.log(sure / (1 - sure))
     for turn in range(rounds + 1):
         views = []
         for v in (0, 1):
-            rows = [r[v] for r, h in zip(labelled, held) if not h] + [pool[i][v] for i in learned[v]]
-            views.append(View.fit(rows, np.append(y[~held], list(learned[v].values())),
+            rows = [r[v] for r, h in zip(labelled, held) if not h] + [features for features, _ in learned[v].values()]
+            views.append(View.fit(rows, np.append(y[~held], [label for _, label in learned[v].values()]),
                                   [r[v] for r, h in zip(labelled, held) if h], y[held]))
-        if turn == rounds or not pool:
+        if turn == rounds or not surest:
             break
-        scores = np.array([[view.score(r[v]) for r in pool] for v, view in enumerate(views)])
+        drawn = surest(views, limit, [list(learned[1]), list(learned[0])], step)
         for v in (0, 1):
-            own, other = scores[v], scores[1 - v]
-            clear = (np.abs(own) >= limit) & (own * other > -limit)
-            order = [i for i in np.argsort(-np.abs(own), kind="stable") if clear[i] and i not in learned[1 - v]]
-            sides = [([i for i in order if own[i] < 0], 0.0, 1 - y.mean()), ([i for i in order if own[i] > 0], 1.0, y.mean())]
+            sides = [([r for r in drawn if r[0] == v and (r[1] > 0) == good], float(good), y.mean() if good else 1 - y.mean())
+                     for good in (False, True)]
             n = min(step, *(len(found) / part for found, _, part in sides))
             for found, label, part in sides:
-                learned[1 - v].update(dict.fromkeys(found[:int(n * part)], label))
+                learned[1 - v].update({doc: ((content, metadata)[1 - v], label) for _, _, doc, content, metadata in found[:int(n * part)]})
     both = np.array([[views[0].score(r[0]), views[1].score(r[1])] for r, h in zip(labelled, held) if h])
     mix = _newton(both, y[held])
     if mix[:2].min() < 0:
@@ -135,8 +145,34 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         rows = [(content_features(t), metadata_features(t, lang, source)) for _, t, lang, source in _rows(b)]
         if rows:
-            yield pa.RecordBatch.from_arrays([b.column("good"), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows))],
-                                             ["good", "content", "metadata"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows))],
+                                             ["doc_id", "content", "metadata"])
+
+
+def _surest(features: DataFrame, known: DataFrame):
+    """Finds the documents outside ``known`` that a view is surest of, for :func:`co_train`."""
+    def surest(views: list[View], limit: float, taken: list[list[int]], step: int) -> list[tuple]:
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                ids, own = b.column("doc_id").to_numpy(zero_copy_only=False), [v.scores(b.column(c)) for v, c in zip(views, ("content", "metadata"))]
+                for v in (0, 1):
+                    # A view is not heard where the other one clearly disagrees.
+                    clear = (np.abs(own[v]) >= limit) & (own[v] * own[1 - v] > -limit) & ~np.isin(ids, taken[v])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[clear]), pa.array(np.full(clear.sum(), v, np.int32)), pa.array(own[v][clear])],
+                                                     ["doc_id", "view", "own"])
+
+        found = (features.where("doc_id is not null").mapInArrow(score, "doc_id long, view int, own double")
+                 .join(known.select("doc_id"), "doc_id", "left_anti").withColumn("good", F.col("own") > 0)
+                 .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(64))))
+        for by in (["view", "good", "part"], ["view", "good"]):  # in two steps, so that no task gets all
+            order = Window.partitionBy(*by).orderBy(F.abs("own").desc(), "doc_id")
+            found = found.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= step)
+        # At most four times ``step`` ids are broadcast.
+        rows = features.join(F.broadcast(found.select("doc_id", "view", "own")), "doc_id").toArrow()
+        out = [(v, own, doc, np.array(c.values, np.int32), np.array(m.values, np.int32))
+               for v, own, doc, c, m in zip(rows["view"].to_pylist(), rows["own"].to_pylist(), rows["doc_id"].to_pylist(), rows["content"], rows["metadata"])]
+        return sorted(out, key=lambda r: (-abs(r[1]), r[2]))
+    return surest
 
 
 def _pages(docs: DataFrame) -> DataFrame:
@@ -144,34 +180,29 @@ def _pages(docs: DataFrame) -> DataFrame:
                        F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000, max_pool: int = 6_000):
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6_000):
     """Learn document quality from ``docs`` (``doc_id, text, lang, source``) and ``labels``
     (``doc_id, quality, toxic``).
 
     A document is good when its quality is 1 and it is not toxic.  One view sees the words, one
-    the page metadata; they teach each other on unlabelled documents (:func:`co_train`).  At
-    most ``max_labelled`` labelled and ``max_pool`` other documents are read, chosen by a hash
-    of the id.  Labels without quality are ignored; of repeated labels the worst counts.
+    the page metadata; they teach each other on unlabelled documents (:func:`co_train`), all of
+    which are scored in every round.  At most ``max_labelled`` labelled documents are read, chosen
+    by a hash of the id.  Labels without quality are ignored; of repeated labels the worst counts.
     Returns None when either class has under ten labelled documents.
     """
-    pages = _pages(docs)
     known = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         (F.min("quality") * (1 - F.coalesce(F.max("toxic"), F.lit(0)))).cast("int").alias("good"))
-    by_hash = F.xxhash64("doc_id")
-    ids = pages.select("doc_id")
-    marked = known.join(ids, "doc_id", "left_semi").orderBy(by_hash, "doc_id").limit(max_labelled)
-    others = ids.join(known, "doc_id", "left_anti").where("doc_id is not null").distinct().orderBy(by_hash, "doc_id").limit(max_pool)
-    sample = marked.union(others.select("doc_id", F.lit(None).cast("int").alias("good")))
-    # At most max_labelled + max_pool pairs of numbers are broadcast.
-    rows = pages.join(F.broadcast(sample), "doc_id").mapInArrow(
-        _features, "good int, content array<int>, metadata array<int>").toArrow()
-    read = [(np.array(c.values, np.int32), np.array(m.values, np.int32), g.as_py())
-            for g, c, m in zip(rows["good"], rows["content"], rows["metadata"])]
-    labelled = [r for r in read if r[2] is not None]
+    features = stored(_pages(docs).mapInArrow(_features, "doc_id long, content array<int>, metadata array<int>"), "features")
+    marked = known.join(features.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    # At most max_labelled pairs of numbers are broadcast.
+    rows = features.join(F.broadcast(marked), "doc_id").select("content", "metadata", "good").toArrow()
+    labelled = [(np.array(c.values, np.int32), np.array(m.values, np.int32), g) for c, m, g in
+                zip(rows["content"], rows["metadata"], rows["good"].to_pylist())]
+    del rows
     count = sum(r[2] for r in labelled)
     if min(count, len(labelled) - count) < 10:
         return None
-    return co_train(labelled, [r[:2] for r in read if r[2] is None])
+    return co_train(labelled, _surest(features, known))
 
 
 def _judge(model, text: str, lang: str | None, source: str | None) -> tuple:

@@ -53,10 +53,11 @@ def _rotated(bits: Column, by: int) -> Column:
     return bits if by == 0 else F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, BITS - by))
 
 
-def _depths(first: int) -> list[int]:
-    """Depths at which the walk stops to prune: every three bits while nodes still have many
-    children, then in two long steps."""
-    return sorted({*range(3, first, 3), first, (first + BITS) // 2, BITS})
+def _depths(first: int, count: int) -> list[int]:
+    """Depths at which the walk stops to prune: every three bits while ``count`` values leave
+    nodes with many children, then in two long steps."""
+    dense = min(max(first, count.bit_length() + 3), BITS)
+    return sorted({*range(3, first, 3), *range(first, dense + 1, 3), (dense + BITS) // 2, BITS})
 
 
 def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -71,13 +72,13 @@ def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     budget and together they still find every pair.
     """
     sections = max(1, (max_bits + 2) // 2)
-    found = None
+    found, count = None, prints.count()
     for s in range(sections):
         start, end = BITS * s // sections, BITS * (s + 1) // sections
         leaves = prints.select(_rotated(F.col("bits"), start).alias("leaf"))
         node = lambda depth: F.shiftrightunsigned("leaf", BITS - depth)
         pairs, above = None, 0
-        for depth in _depths(end - start):
+        for step, depth in enumerate(_depths(end - start, count), 1):
             budget = max_bits // sections if depth <= end - start else max_bits
             parent = node(above) if above else F.lit(0).cast("long")
             children = leaves.select(parent.alias("up"), node(depth).alias("node")).distinct()
@@ -89,6 +90,8 @@ def near_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
                      .where((F.col("a") < F.col("b")) | (F.col("x") <= F.col("y")))
                      .where(F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= budget)
                      .select(F.col("x").alias("a"), F.col("y").alias("b")))
+            if step % 3 == 0 and depth < BITS:
+                pairs = cut_lineage(pairs)  # keeps the plan, and the driver that holds it, small
             above = depth
         back = (BITS - start) % BITS
         part = cut_lineage(pairs.where("a != b").select(_rotated(F.col("a"), back).alias("a"), _rotated(F.col("b"), back).alias("b")))
