@@ -135,8 +135,8 @@ def five_prime(pos: Column, ref_len: Column, rev: Column) -> Column:
 
 
 def mate_fields(records: DataFrame) -> DataFrame:
-    """Recompute RNEXT, PNEXT, TLEN and mate bits of primary paired rows; an unmapped
-    mate takes its mapped partner's position.  One self equi-join on (path, qname)."""
+    """Recompute RNEXT, PNEXT, TLEN and mate bits of primary paired rows; an unmapped mate takes
+    its mapped partner's position and strand.  One self equi-join on (path, qname)."""
     p = records.where(bit("flag", PAIRED) & is_primary()).select(
         "path", "qname", F.when(bit("flag", FIRST), 1).when(bit("flag", SECOND), 2).otherwise(0).alias("mate"),
         "flag", "rname", "pos", C.ref_length(C.cigar_ops("cigar")).alias("rlen"))
@@ -153,8 +153,10 @@ def mate_fields(records: DataFrame) -> DataFrame:
     rnext = F.when(unm & o_unm, F.lit("*")).when(rname == o_rname, F.lit("=")).otherwise(o_rname)
     d = five_prime(F.col("o_pos"), F.col("o_rlen"), bit("o_flag", REVERSE)) - five_prime(F.col("pos"), F.col("rlen"), bit("flag", REVERSE))
     tlen = F.when(unm | o_unm | (F.col("rname") != F.col("o_rname")), F.lit(0)).otherwise(d + F.signum(d).cast("int"))
-    flag = (F.col("flag").bitwiseAND(F.lit(~(MATE_REVERSE | MATE_UNMAPPED) & 0xFFFF))
-            + F.when(bit("o_flag", REVERSE), MATE_REVERSE).otherwise(0)
+    rev = F.when(unm & ~o_unm, bit("o_flag", REVERSE)).otherwise(bit("flag", REVERSE))
+    o_rev = F.when(o_unm & ~unm, bit("flag", REVERSE)).otherwise(bit("o_flag", REVERSE))
+    flag = (F.col("flag").bitwiseAND(F.lit(~(REVERSE | MATE_REVERSE | MATE_UNMAPPED) & 0xFFFF))
+            + F.when(rev, REVERSE).otherwise(0) + F.when(o_rev, MATE_REVERSE).otherwise(0)
             + F.when(o_unm, MATE_UNMAPPED).otherwise(0))
     return j.where(has).select("path", "qname", F.col("mate").cast("int"), rname.alias("rname"), pos.cast("int").alias("pos"),
                                flag.cast("int").alias("flag"), rnext.alias("rnext"),

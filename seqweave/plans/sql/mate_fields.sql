@@ -1,4 +1,4 @@
--- Mate fields of primary paired records recomputed from both mates; unmapped mates take their partner's position.
+-- Mate fields of primary paired records recomputed from both mates; unmapped mates take their partner's position and strand.
 WITH sl AS (SELECT DISTINCT path, line_no, line FROM sam_lines WHERE path LIKE 'aln/%' AND NOT starts_with(line, '@')),
 sf AS (SELECT path, line_no, string_split(line, chr(9)) AS f FROM sl),
 rec AS (SELECT path, line_no, f[1] AS qname, TRY_CAST(f[2] AS INTEGER) AS flag, f[3] AS rname, TRY_CAST(f[4] AS INTEGER) AS pos,
@@ -23,7 +23,8 @@ a AS (SELECT *, CASE WHEN unm AND NOT o_unm THEN o_rname ELSE rname END AS rname
              CASE WHEN o_unm AND NOT unm THEN rname ELSE o_rname END AS o_rname2,
              CASE WHEN o_unm AND NOT unm THEN pos ELSE o_pos END AS o_pos2 FROM k)
 SELECT path, qname, CAST(mate AS INTEGER) AS mate, rname2 AS rname, CAST(pos2 AS INTEGER) AS pos,
-       CAST((flag & 65495) + CASE WHEN o_flag & 16 <> 0 THEN 32 ELSE 0 END + CASE WHEN o_unm THEN 8 ELSE 0 END AS INTEGER) AS flag,
+       CAST((flag & 65479) + (CASE WHEN unm AND NOT o_unm THEN o_flag ELSE flag END & 16)
+            + 2 * (CASE WHEN o_unm AND NOT unm THEN flag ELSE o_flag END & 16) + CASE WHEN o_unm THEN 8 ELSE 0 END AS INTEGER) AS flag,
        CASE WHEN unm AND o_unm THEN '*' WHEN rname2 = o_rname2 THEN '=' ELSE o_rname2 END AS rnext,
        CAST(CASE WHEN unm AND o_unm THEN 0 ELSE o_pos2 END AS INTEGER) AS pnext,
        CAST(CASE WHEN unm OR o_unm OR rname <> o_rname THEN 0 ELSE d + sign(d) END AS INTEGER) AS tlen

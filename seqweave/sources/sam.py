@@ -12,9 +12,14 @@ SAM_FIELDS = [("qname", "string"), ("flag", "int"), ("rname", "string"), ("pos",
               ("tlen", "int"), ("seq", "string"), ("qual", "string")]
 
 
+def _keys(tags):
+    return F.transform(tags, lambda t: F.substring_index(t, ":", 1))
+
+
 def _tag_map(tags):
-    """Map TAG -> TYPE:VALUE from an array of TAG:TYPE:VALUE strings."""
-    return F.map_from_entries(F.transform(tags, lambda t: F.struct(
+    """Map from an array of KEY:VALUE strings; of repeated keys the first counts."""
+    first = F.filter(tags, lambda t, i: F.array_position(_keys(tags), F.substring_index(t, ":", 1)) == i + 1)
+    return F.map_from_entries(F.transform(first, lambda t: F.struct(
         F.substring_index(t, ":", 1).alias("k"),
         F.substring(t, F.instr(t, ":") + 1, 1 << 30).alias("v"))))
 
@@ -24,21 +29,23 @@ def parse_sam(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
     records: path, line_no, the 11 typed SAM fields, tags map<TAG, TYPE:VALUE>, tag_list
     (the tag strings in their original order, for writing back);
-    headers: path, line_no, line; rejects: path, line_no, line, n_fields.
+    headers: path, line_no, line; rejects: path, line_no, line, n_fields, for lines with under
+    11 fields or a repeated tag.
     """
     is_head = F.col("line").startswith("@")
     headers = lines.where(is_head).select("path", "line_no", "line")
     body = lines.where(~is_head).withColumn("f", F.split("line", "\t"))
     n = F.size("f")
-    rejects = body.where(n < 11).select("path", "line_no", "line", n.alias("n_fields"))
-    ok = body.where(n >= 11)
+    tag_list = F.when(n > 11, F.slice("f", 12, F.greatest(n - 11, F.lit(1)))).otherwise(F.array().cast("array<string>"))
+    body = body.withColumn("tag_list", tag_list)
+    good = (n >= 11) & (F.size(F.array_distinct(_keys(F.col("tag_list")))) == F.size("tag_list"))
+    rejects = body.where(~good).select("path", "line_no", "line", n.alias("n_fields"))
+    ok = body.where(good)
     cols = []
     for i, (name, typ) in enumerate(SAM_FIELDS):
         v = F.get(F.col("f"), i)
         cols.append((v.try_cast(typ) if typ != "string" else v).alias(name))
-    tag_list = F.slice("f", 12, F.greatest(n - 11, F.lit(1)))
-    tag_list = F.when(n > 11, tag_list).otherwise(F.array().cast("array<string>"))
-    records = ok.select("path", "line_no", *cols, tag_list.alias("tag_list"))
+    records = ok.select("path", "line_no", *cols, "tag_list")
     records = records.withColumn("tags", _tag_map(F.col("tag_list")))
     return records, headers, rejects
 
@@ -61,8 +68,6 @@ def parse_headers(headers: DataFrame) -> DataFrame:
     kv = F.when(F.size(parts) > 1, kv).otherwise(F.array().cast("array<string>"))
     typed = headers.select(
         "path", "line_no", F.substring("line", 2, 2).alias("type"),
-        F.map_from_entries(F.transform(kv, lambda t: F.struct(
-            F.substring_index(t, ":", 1).alias("k"),
-            F.substring(t, F.instr(t, ":") + 1, 1 << 30).alias("v")))).alias("tags"))
+        _tag_map(kv).alias("tags"))
     typed = prefix_sum(typed, ["path"], "line_no", (F.col("type") == "HD").cast("int"), "block", inclusive=True)
     return typed.withColumn("block", F.col("block").cast("int"))

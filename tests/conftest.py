@@ -20,3 +20,8 @@ def spark():
     yield s
     s.stop()
     shutil.rmtree(ck, ignore_errors=True)
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    return data_root
