@@ -312,7 +312,7 @@ def format_sam(records: DataFrame, reads: DataFrame, xa: DataFrame | None, key:
         F.concat(F.lit("AS:i:"), F.col("score").cast("string")), F.concat(F.lit("XS:i:"), F.col("sub").cast("string")),
         F.when(F.col("read_group").isNotNull(), F.concat(F.lit("RG:Z:"), F.col("read_group"))),
         F.when(sa != "", F.concat(F.lit("SA:Z:"), sa)),
-        F.when(F.col("xa").isNotNull() & (F.col("kind") == "primary"), F.concat(F.lit("XA:Z:"), F.col("xa")))))
+        F.concat(F.lit("XA:Z:"), F.col("xa"))))
     r = r.withColumn("sseq_", sseq).withColumn("squal_", squal).withColumn("cl_", cl).withColumn("cr_", cr)
     mapped = r.select(
         *key, "qname", (F.when(F.col("is_rev"), 16).otherwise(0) + F.when(supp, 2048).otherwise(0)).alias("flag"),

@@ -18,6 +18,7 @@ from ..session import cut_lineage
 from . import inputs as I
 
 KEY = S.READ_KEY
+SW_SEED = 15  # seed length of the local aligner
 SAM_COLUMNS = ["path", "read_id", "qname", "flag", "rname", "pos", "mapq", "cigar", "rnext", "pnext", "tlen", "seq", "qual",
                "tags"]
 
@@ -120,9 +121,8 @@ def paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOpti
     from ..operators import pairing as P
     reads = cut_lineage(reads)
     marked = aligned_regions(reads, genome, o)
-    m1, m2 = P.pair_candidates(marked, reads)
-    model = cut_lineage(P.insert_model(m1, m2))
-    marked = cut_lineage(P.take_pairs(marked, m1, m2, reads, P.best_pairs(m1, m2, model, o), o))
+    marked, m1, m2, model, pairs = P.pair_with_rescue(marked, reads, genome, lambda r: M.mark_primary(M.dedup_regions(r), o), o)
+    marked = cut_lineage(P.take_pairs(marked, m1, m2, reads, pairs, o))
     rec = P.apply_pairing(marked, reads, P.close_pairs(m1, m2, model), o)
     sam = M.format_sam(rec, reads, M.alternative_tags(marked, o), carry=("proper",))
     return P.pair_flags(sam, reads)
@@ -399,21 +399,23 @@ def _pairs(spark, root):
     from ..operators import pairing as P
     reads = cut_lineage(mate_file_reads(spark, root))
     genome = Genome(spark, root)
-    mk = aligned_regions(reads, genome)
-    m1, m2 = P.pair_candidates(mk, reads)
-    model = cut_lineage(P.insert_model(m1, m2))
-    return P.best_pairs(m1, m2, model)
+    return reads, *P.pair_with_rescue(aligned_regions(reads, genome), reads, genome, lambda r: M.mark_primary(M.dedup_regions(r)))
 
 
 def pair_hits(spark: SparkSession, root: str) -> DataFrame:
-    """Best pair of hits per read pair of the mate files, with pair score and whether it
-    beats the unpaired placement."""
-    return _pairs(spark, root).select("pair_path", "pair_id", "a_chain_id", "b_chain_id", "o", "proper")
+    """Best pair of hits per read pair of the mate files, rescued mates included, with pair score
+    and whether it beats the unpaired placement."""
+    return _pairs(spark, root)[-1].select("pair_path", "pair_id", "a_chain_id", "b_chain_id", "o", "proper")
 
 
 def pair_mapping_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Pair mapping quality of each read pair's chosen pair of hits."""
-    return _pairs(spark, root).select("pair_path", "pair_id", "proper", "pair_q")
+    """Mapping quality of each mapped mate of the mate files after pairing, with the quality of
+    its pair where one was chosen."""
+    from ..operators import pairing as P
+    reads, marked, m1, m2, model, pairs = _pairs(spark, root)
+    records = P.apply_pairing(P.take_pairs(marked, m1, m2, reads, pairs), reads, P.close_pairs(m1, m2, model))
+    return (records.where("nth = 1").join(reads.select(*KEY, *P.PAIR, "mate"), KEY).join(pairs.where("proper").select(*P.PAIR, "pair_q"), P.PAIR, "left")
+            .select(*P.PAIR, "mate", "mapq", "proper", "pair_q"))
 
 
 def backtrack_pair_hits(spark: SparkSession, root: str) -> DataFrame:
@@ -532,35 +534,28 @@ def align_backtrack_paired(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("tlen", F.lit(0)).alias("tlen"), "seq", "qual", "tags")
 
 
-def _sw_pair_parts(spark: SparkSession, root: str):
-    """Resolved local hits of the mate files' reads with the pairing tables."""
+def _sw_pair_parts(reads: DataFrame, genome: Genome):
+    """Resolved local hits of paired reads, rescued ones included, with the pairing tables."""
     from ..operators import pairing as P
     from ..operators import sw as W
     o = W.SW
-    reads = cut_lineage(mate_file_reads(spark, root))
-    genome = Genome(spark, root, k=o.min_seed_len)
+    reads = cut_lineage(reads)
     m = S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k)
     places = S.with_repeat_share(S.smem_places(m, S.super_maximal(m)))
     ch = cut_lineage(W.prune_weak_chains(CH.chain_weights(CH.chain_seeds(places, w=o.band))))
     reg = M.extend_chains(ch, reads, genome.tiles, genome.lengths, o)
     reg = reg.join(ch.select(*KEY, "chain_id", "n_seeds"), [*KEY, "chain_id"]).where(F.col("score") >= o.min_score)
-    res = cut_lineage(W.resolve_overlaps(cut_lineage(reg)))
-    marked = res.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False))) \
-        .withColumn("parent", F.lit(-1)).withColumn("sub", F.col("xs"))
-    m1, m2 = P.pair_candidates(marked, reads)
-    model = cut_lineage(P.insert_model(m1, m2))
-    pairs = cut_lineage(P.best_pairs(m1, m2, model, o))
-    return reads, genome, marked, m1, m2, model, pairs, o
+    reg = cut_lineage(reg.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False))))
+    return reads, *P.pair_with_rescue(cut_lineage(W.judge_hits(reg)), reads, genome, W.judge_hits, o), o
 
 
 def sw_pair_mates(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of local hits of the mate files chosen with an insert-size model from
     uniquely placed pairs, with any mate rescued by local alignment in the implied window."""
     from ..operators import pairing as P
-    reads, genome, marked, m1, m2, model, pairs, o = _sw_pair_parts(spark, root)
-    rescued = P.rescue_mates(m1, m2, pairs, reads, model, genome.tiles, genome.lengths, o)
-    best_rescue = rescued.groupBy("pair_path", "pair_id").agg(F.max_by(F.struct(
-        "mate", "contig", "is_rev", "rb", "score"), "score").alias("r"))
+    reads, marked, _, _, _, pairs, _ = _sw_pair_parts(mate_file_reads(spark, root), Genome(spark, root, k=SW_SEED))
+    rescued = marked.where(F.col("chain_id") == P.RESCUED).join(reads.select(*KEY, *P.PAIR, "mate"), KEY)
+    best_rescue = rescued.groupBy(*P.PAIR).agg(F.max_by(F.struct("mate", "contig", "is_rev", "rb", "score"), "score").alias("r"))
     out = pairs.join(best_rescue, ["pair_path", "pair_id"], "full_outer")
     return out.select("pair_path", "pair_id", "a_chain_id", "b_chain_id", "o", F.coalesce("proper", F.lit(False)).alias("proper"),
                       "pair_q", F.col("r.mate").alias("rescued_mate"), F.col("r.contig").alias("rescued_contig"),
@@ -569,24 +564,29 @@ def sw_pair_mates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_sw_paired(spark: SparkSession, root: str) -> DataFrame:
-    """Mate files aligned by local alignment: proper pairs take their chosen hits as
-    primary with MAPQ max(own, min(pair MAPQ, own + 40)), and their other parts as
-    supplementary rows; other reads keep their resolved hits; pair flags and mate fields as for paired alignments."""
+    """Mate files aligned by local alignment and paired (:func:`sw_paired_records`)."""
+    return sw_paired_records(mate_file_reads(spark, root), Genome(spark, root, k=SW_SEED)).select(*SAM_COLUMNS)
+
+
+def sw_paired_records(reads: DataFrame, genome: Genome) -> DataFrame:
+    """SAM rows of paired reads by local alignment, missing mates sought beside their partner.
+    Proper pairs take their chosen hits as primary with MAPQ max(own, min(pair MAPQ, own + 40)),
+    and their other parts as supplementary rows; other reads keep their resolved hits."""
     from ..operators import pairing as P
     from ..operators import sw as W
-    reads, genome, marked, m1, m2, model, pairs, o = _sw_pair_parts(spark, root)
+    reads, marked, m1, m2, model, pairs, o = _sw_pair_parts(reads, genome)
     rec = marked.withColumn("mapq", W.sw_mapq(o)).withColumn("nth", F.col("rank") + 1) \
         .withColumn("kind", F.when(F.col("rank") == 0, "primary").otherwise("supplementary"))
     near = reads.join(P.close_pairs(m1, m2, model), P.PAIR, "left_semi").select(*KEY, F.lit(True).alias("near"))
     rec = rec.join(P.chosen_hits(pairs, reads), KEY, "left").join(near, KEY, "left")
     mine, paired = F.col("chain_id") == F.col("taken"), F.col("taken").isNotNull()
     better = F.greatest("mapq", F.least(F.col("pair_q"), F.col("mapq") + 40)).cast("int")
-    records = (rec.withColumn("mapq", F.when(mine, better).otherwise(F.col("mapq")))
+    records = (rec.where((F.col("parent") == -1) | F.coalesce(mine, F.lit(False))).withColumn("mapq", F.when(mine, better).otherwise(F.col("mapq")))
                .withColumn("nth", F.when(mine, 1).when(paired, F.col("nth") + 1).otherwise(F.col("nth")))
                .withColumn("kind", F.when(mine, "primary").when(paired, "supplementary").otherwise(F.col("kind")))
                .withColumn("proper", paired | F.col("near").isNotNull()).drop("taken", "pair_q", "near"))
     sam = M.format_sam(records, reads, None, soft_clip_supplementary=True, carry=("proper",))
-    return P.pair_flags(sam, reads).select(*SAM_COLUMNS)
+    return P.pair_flags(sam, reads)
 
 
 def backtrack_rescue(spark: SparkSession, root: str) -> DataFrame:
