@@ -41,22 +41,25 @@ class MemOptions:
     max_xa: int | None = None
     max_xa_alt: int | None = None
     drop_ratio: float = 0.5
+    drop: int = 100
+    min_chain_weight: int = 0
+    fuse_ratio: float = 0.9
 
 
-LONG_READ = MemOptions(match=1, mismatch=1, gap_open=1, gap_ext=1, clip=0, min_seed_len=17, min_score=40)
+LONG_READ = MemOptions(match=1, mismatch=1, gap_open=1, gap_ext=1, clip=0, min_seed_len=17, min_chain_weight=40)
 
-REGION_SCHEMA = "q_beg int, q_end int, r_beg int, r_end int, score int, cigar string, nm int, md string"
+REGION_SCHEMA = "q_beg int, q_end int, r_beg int, r_end int, score int, cigar string, nm int, md string, runner_up int"
 
 
 def _extend_udf(o: MemOptions):
     @pandas_udf(REGION_SCHEMA)
     def extend(q: pd.Series, r: pd.Series, dlo: pd.Series, dhi: pd.Series) -> pd.DataFrame:
         res = align_batch(list(q), [x or "" for x in r], [int(x) for x in dlo], [int(x) for x in dhi],
-                          o.match, o.mismatch, o.gap_open, o.gap_ext, o.clip, o.clip)
-        cols = ["q_beg", "q_end", "r_beg", "r_end", "score", "cigar", "nm", "md"]
+                          o.match, o.mismatch, o.gap_open, o.gap_ext, o.clip, o.clip, o.drop)
+        cols = ["q_beg", "q_end", "r_beg", "r_end", "score", "cigar", "nm", "md", "runner_up"]
         rows = [tuple(x[c] for c in cols) if x else (None,) * len(cols) for x in res]
         return pd.DataFrame(rows, columns=cols)
-    return extend
+    return extend.asNondeterministic()  # else a filter on its result would run it a second time
 
 
 def extend_chains(chains: DataFrame, reads: DataFrame, tiles: DataFrame, contig_len: DataFrame,
@@ -139,6 +142,45 @@ def dedup_regions(regions: DataFrame, key: list[str] = READ_KEY) -> DataFrame:
     return regions.join(losers, [*key, "chain_id"], "left_anti")
 
 
+def fuse_regions(regions: DataFrame, reads: DataFrame, tiles: DataFrame, contig_len: DataFrame, o: MemOptions = MemOptions(),
+                 key: list[str] = READ_KEY) -> DataFrame:
+    """Fuse neighbouring regions of a read that one long gap keeps apart.
+
+    Two regions are candidates when the second follows the first on read and genome, with
+    diagonals at most four bands apart.  They are aligned again as one, in a band that holds both,
+    and replaced by the result when it covers both and scores at least ``fuse_ratio`` of their scores
+    together, raised to the longer span that it covers.  This is repeated until nothing fuses."""
+    from ..session import cut_lineage
+    regions = cut_lineage(regions)
+    while True:
+        begin = F.when(F.col("is_rev"), F.col("rlen") - F.col("qe")).otherwise(F.col("qb"))  # on the strand aligned
+        r = regions.withColumn("sb", begin).withColumn("se", F.col("sb") + F.col("qe") - F.col("qb"))
+        w = Window.partitionBy(*key, "contig", "is_rev").orderBy("rb", "re", "chain_id")
+        names = ["chain_id", "sb", "se", "rb", "re", "score"]
+        r = r.withColumn("next", F.lead(F.struct(*names)).over(w))
+        shift = (F.col("next.rb") - F.col("next.sb")) - (F.col("re") - F.col("se"))
+        near = ((F.col("next.sb") > F.col("sb")) & (F.col("next.se") > F.col("se")) & (F.col("next.rb") > F.col("rb")) & (F.col("next.re") > F.col("re")) &
+                (F.abs(shift) <= 4 * o.band) & (F.col("next.sb") - F.col("se") < o.band) & (F.col("next.rb") - F.col("re") < 4 * o.band))
+        r = r.withColumn("near", F.coalesce(near, F.lit(False))).withColumn("before", F.coalesce(F.lag("near").over(w), F.lit(False)))
+        pairs = cut_lineage(r.where("near and not before"))  # of several in a row, every first one
+        if pairs.isEmpty():
+            return regions
+        seed = lambda s, rb: F.struct(F.when(F.col("is_rev"), F.col("rlen") - s - 1).otherwise(s).cast("int").alias("qb"), rb.cast("int").alias("rb"), F.lit(1).alias("len"))
+        ends = F.array(seed(F.col("sb"), F.col("rb")), seed(F.col("se") - 1, F.col("re") - 1), seed(F.col("next.sb"), F.col("next.rb")), seed(F.col("next.se") - 1, F.col("next.re") - 1))
+        whole = extend_chains(pairs.select(*key, "chain_id", "contig", "corder", "is_rev", "rlen", "frac_rep", ends.alias("seeds")), reads, tiles, contig_len, o, key)
+        parts = pairs.select(*key, "chain_id", F.col("next.chain_id").alias("second"), F.least("rb", "next.rb").alias("low"), F.greatest("re", "next.re").alias("high"),
+                             (F.col("score") + F.col("next.score")).alias("parts"),
+                             F.greatest((F.col("next.se") - F.col("sb")) / (F.col("se") - F.col("sb") + F.col("next.se") - F.col("next.sb")),
+                                        (F.col("next.re") - F.col("rb")) / (F.col("re") - F.col("rb") + F.col("next.re") - F.col("next.rb"))).alias("stretch"))
+        slack = o.band // 4
+        fused = cut_lineage(whole.join(parts, [*key, "chain_id"]).where(
+            (F.col("score") >= o.fuse_ratio * F.col("parts") * F.col("stretch")) & (F.col("rb") <= F.col("low") + slack) & (F.col("re") >= F.col("high") - slack)))
+        if fused.isEmpty():
+            return regions
+        gone = fused.select(*key, "chain_id").union(fused.select(*key, "second"))
+        regions = cut_lineage(regions.join(gone, [*key, "chain_id"], "left_anti").unionByName(fused.select(regions.columns)))
+
+
 def _claims(qb, qe, score, mask_level: float, tie: int):
     """Owner, best claimed score and close claims of regions given best first.
 

@@ -46,7 +46,7 @@ class Genome:
 
 def _filtered_chains(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions()) -> DataFrame:
     m = cut_lineage(S.exact_matches(S.read_kmers(reads, genome.k), genome.kmers, genome.k))
-    ch = CH.chain_weights(CH.chain_seeds(S.with_repeat_share(S.seed_places(m, genome.k))))
+    ch = CH.chain_weights(CH.chain_seeds(S.with_repeat_share(S.seed_places(m, genome.k))), o.min_chain_weight)
     ch = ch.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
     return cut_lineage(CH.filter_shadowed(ch, o.min_seed_len))
 
@@ -56,7 +56,7 @@ def aligned_regions(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOpt
     reads = cut_lineage(reads)
     ch = _filtered_chains(reads, genome, o)
     reg = cut_lineage(M.extend_chains(ch, reads, genome.tiles, genome.lengths, o))
-    reg = M.dedup_regions(reg)
+    reg = M.fuse_regions(M.dedup_regions(reg), reads, genome.tiles, genome.lengths, o)
     reg = reg.join(genome.alt, "contig", "left").withColumn("is_alt", F.coalesce("is_alt", F.lit(False)))
     return cut_lineage(M.mark_primary(reg, o))
 
@@ -82,6 +82,47 @@ def align_mem_single(spark: SparkSession, root: str) -> DataFrame:
     return mem_records(reads, Genome(spark, root)).select(*SAM_COLUMNS)
 
 
+def _first_base(cigar: str = "cigar"):
+    """0-based place of a record's first base, leading clips included."""
+    return F.col("pos") - 1 - F.coalesce(F.regexp_extract(cigar, r"^(\d+)[SH]", 1).try_cast("int"), F.lit(0))
+
+
+def mate_placement(origins: DataFrame, records: DataFrame, slack: int = 5) -> DataFrame:
+    """How many second mates return to their origin, by ``kind``, and how many of those whose first
+    mate is surely right.
+
+    ``origins`` has ``read_id, mate, kind, contig, start, is_rev``; ``records`` are SAM rows with
+    ``read_id``.  A mate is right as in :func:`placement_accuracy`; it anchors its partner with a
+    mapping quality of 10 or more."""
+    placed = records.where(F.col("flag").bitwiseAND(0x904) == 0).select(
+        "read_id", F.when(F.col("flag").bitwiseAND(128) != 0, 2).otherwise(1).alias("mate"), "rname", "mapq",
+        (F.col("flag").bitwiseAND(16) != 0).alias("rev"), _first_base().alias("at"))
+    right = (F.col("rname") == F.col("contig")) & (F.col("rev") == F.col("is_rev")) & (F.abs(F.col("at") - F.col("start")) <= slack)
+    j = origins.join(placed, ["read_id", "mate"], "left").withColumn("right", F.coalesce(right, F.lit(False)))
+    anchors = j.where("mate = 1 and right and mapq >= 10").select("read_id", F.lit(True).alias("anchored"))
+    j = j.where("mate = 2").join(anchors, "read_id", "left").withColumn("anchored", F.coalesce("anchored", F.lit(False)))
+    return j.groupBy("kind").agg(F.count("*").alias("n_reads"), F.count("rname").alias("n_mapped"), F.count_if(F.col("right")).alias("n_right"),
+                                 F.count_if(F.col("anchored")).alias("n_anchored"), F.count_if(F.col("anchored") & F.col("right")).alias("n_anchored_right"))
+
+
+def long_read_placement(truth: DataFrame, records: DataFrame, size: int = 4000, slack: int = 100) -> DataFrame:
+    """How many long reads are mapped and come back whole, by ``kind``.
+
+    ``truth`` has ``read_id, kind, contig, start, is_rev`` of reads cut from ``size`` bases; those of the
+    kind ``inverted`` have their second half turned round and need a record for each half, on opposite
+    strands.  ``records`` are SAM rows with their span ``rb`` to ``re``."""
+    half = size // 2
+    parts = truth.withColumn("part", F.explode(F.when(F.col("kind") == "inverted", F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(turned).alias("turned")) for a, b, turned in ((0, half, False), (half, size, True))]))
+        .otherwise(F.array(F.struct(F.lit(0).alias("a"), F.lit(size).alias("b"), F.lit(False).alias("turned"))))))
+    hits = records.where(F.col("flag").bitwiseAND(0x104) == 0).select("read_id", "rname", "rb", "re", (F.col("flag").bitwiseAND(16) != 0).alias("rev"))
+    right = ((F.col("rname") == F.col("contig")) & (F.col("rev") == (F.col("is_rev") != F.col("part.turned"))) &
+             (F.abs(F.col("rb") - F.col("start") - F.col("part.a")) <= slack) & (F.abs(F.col("re") - F.col("start") - F.col("part.b")) <= slack))
+    found = parts.join(hits, "read_id", "left").groupBy("read_id", "kind", "part").agg(F.max(F.coalesce(right, F.lit(False))).alias("right"), F.count("rname").alias("n"))
+    reads = found.groupBy("read_id", "kind").agg(F.min("right").alias("right"), F.max("n").alias("n"))
+    return reads.groupBy("kind").agg(F.count("*").alias("n_reads"), F.count_if(F.col("n") > 0).alias("n_mapped"), F.count_if("right").alias("n_complete"))
+
+
 MAPQ_BANDS = ["unmapped", "0", "1-9", "10-19", "20-29", "30-39", "40-49", "50-59", "60"]
 
 
@@ -91,9 +132,8 @@ def placement_accuracy(truth: DataFrame, records: DataFrame, slack: int = 5) ->
     ``truth`` has ``read_id, contig, start, is_rev``; ``records`` are SAM rows with ``read_id``.  A
     read is right when its primary record has the origin's contig and strand and its first
     base, clipped ones included, lies within ``slack`` bases of ``start``."""
-    clipped = F.coalesce(F.regexp_extract("cigar", r"^(\d+)[SH]", 1).try_cast("int"), F.lit(0))
     placed = records.where(F.col("flag").bitwiseAND(0x904) == 0).select(
-        "read_id", "rname", "mapq", (F.col("flag").bitwiseAND(16) != 0).alias("rev"), (F.col("pos") - 1 - clipped).alias("at"))
+        "read_id", "rname", "mapq", (F.col("flag").bitwiseAND(16) != 0).alias("rev"), _first_base().alias("at"))
     j = truth.select("read_id", "contig", "start", "is_rev").join(placed, "read_id", "left")
     right = (F.col("rname") == F.col("contig")) & (F.col("rev") == F.col("is_rev")) & (F.abs(F.col("at") - F.col("start")) <= slack)
     tens = F.floor(F.col("mapq") / 10).cast("int")
@@ -347,11 +387,12 @@ def extend_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Regions left after removing near-identical regions of the same read."""
+    """Regions left after removing near-identical regions of the same read and fusing those that
+    one long gap keeps apart."""
     reads = _all_reads(spark, root)
     genome = Genome(spark, root)
     reg = cut_lineage(M.extend_chains(_filtered_chains(reads, genome), reads, genome.tiles, genome.lengths))
-    return M.dedup_regions(reg).select(*REGION_COLUMNS)
+    return M.fuse_regions(M.dedup_regions(reg), reads, genome.tiles, genome.lengths).select(*REGION_COLUMNS)
 
 
 def _marked(spark, root):
@@ -490,48 +531,66 @@ def rescue_mates(spark: SparkSession, root: str) -> DataFrame:
     return P.rescue_mates(m1, m2, pairs, reads, model, genome.tiles, genome.lengths)
 
 
-def align_backtrack_paired(spark: SparkSession, root: str) -> DataFrame:
-    """Old-style mate files aligned by bounded-edit search and paired: each mate takes its
-    hit from the best pair (else its own choice), with shared MAPQ, pair flags, RNEXT,
-    PNEXT and TLEN."""
-    from ..operators import alignments as A
+def _mate_files(reads: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Reads of two-file pairs with their pair key, from ``r1_path, r2_path`` of every pair of files."""
+    sides = [reads.join(pairs.select(F.col(f"r{mate}_path").alias("path"), F.col("r1_path").alias("pair_path")), "path").withColumn("mate", F.lit(mate))
+             for mate in (1, 2)]
+    return sides[0].unionByName(sides[1]).withColumn("pair_id", F.col("read_id")).withColumn("library", F.col("read_group"))
+
+
+def _backtrack_pairs(reads: DataFrame, pairs: DataFrame, tiles: DataFrame, kmers: DataFrame, budget: DataFrame, lengths: DataFrame):
+    """Chosen hits, best pairs and rescued mates of paired reads (:func:`_mate_files`)."""
     from ..operators import backtrack as B
-    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
-    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
-    r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("mate", F.lit(1)) \
-        .withColumn("r1_path", F.col("path"))
-    r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), "r1_path"), "path").withColumn("mate", F.lit(2))
-    reads = cut_lineage(r1.unionByName(r2))
     hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
     picked = cut_lineage(B.pick_hit(hits, reads, budget))
     model = cut_lineage(B.insert_model(picked, reads, pairs))
     best = cut_lineage(B.pair_hits(hits, picked, reads, pairs, model))
-    rmap = reads.select("path", "read_id", "mate", "r1_path")
-    chosen = best.select("r1_path", "read_id", F.lit(1).alias("mate"), "contig", F.col("is_rev1").alias("is_rev"),
-                         F.col("pos1").alias("pos"), F.col("mapq1").alias("mapq")).unionByName(
-        best.select("r1_path", "read_id", F.lit(2).alias("mate"), "contig", F.col("is_rev2").alias("is_rev"),
-                    F.col("pos2").alias("pos"), F.col("mapq2").alias("mapq")))
-    chosen = chosen.join(rmap, ["r1_path", "read_id", "mate"]).withColumn("proper", F.lit(True))
-    keep = picked.join(chosen.select("path", "read_id"), ["path", "read_id"], "left_anti").withColumn("proper", F.lit(False))
-    final = chosen.select("path", "read_id", "contig", "is_rev", "pos", "mapq", "proper").join(
-        picked.select("path", "read_id", "x0", "x1"), ["path", "read_id"]).unionByName(
-        keep.select("path", "read_id", "contig", "is_rev", "pos", "mapq", "proper", "x0", "x1"))
-    sam = B.to_sam(final.drop("proper"), reads, tiles, budget).join(final.select("path", "read_id", "proper"), ["path", "read_id"])
-    sam = sam.join(rmap, ["path", "read_id"])
-    flag = (F.col("flag") + A.PAIRED + F.when(F.col("mate") == 1, A.FIRST).otherwise(A.SECOND)
-            + F.when(F.col("proper"), A.PROPER).otherwise(0))
+    return picked, best, cut_lineage(B.rescue_mates(hits, picked, best, reads, model, tiles, lengths))
+
+
+def _genome_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return I.genome_records(spark, root).select(F.col("name").alias("contig"), F.col("length").alias("clen"))
+
+
+def align_backtrack_paired(spark: SparkSession, root: str) -> DataFrame:
+    """Old-style mate files aligned by bounded-edit search and paired (:func:`backtrack_paired_records`)."""
+    reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
+    return backtrack_paired_records(reads, pairs, tiles, kmers, budget, _genome_lengths(spark, root))
+
+
+def backtrack_paired_records(reads: DataFrame, pairs: DataFrame, tiles: DataFrame, kmers: DataFrame, budget: DataFrame,
+                             lengths: DataFrame) -> DataFrame:
+    """SAM rows of paired short reads: each mate takes its hit from the best pair, else the place
+    found beside its partner, else its own choice, with pair flags, RNEXT, PNEXT and TLEN."""
+    from ..functions.dna import reverse_complement
+    from ..operators import alignments as A
+    from ..operators import backtrack as B
+    from ..operators import pairing as P
+    reads = cut_lineage(_mate_files(reads, pairs))
+    picked, best, found = _backtrack_pairs(reads, pairs, tiles, kmers, budget, lengths)
+    keys = reads.select(*KEY, *P.PAIR, "mate")
+    side = lambda m: best.select(F.col("r1_path").alias("pair_path"), F.col("read_id").alias("pair_id"), F.lit(m).alias("mate"), "contig",
+                                 F.col(f"is_rev{m}").alias("is_rev"), F.col(f"pos{m}").alias("pos"), F.col(f"mapq{m}").alias("mapq"))
+    chosen = side(1).unionByName(side(2)).join(keys, [*P.PAIR, "mate"]).select(*KEY, "contig", "is_rev", "pos", "mapq")
+    taken = chosen.select(*KEY).union(found.select(*KEY))
+    own = picked.join(taken, KEY, "left_anti").select(*KEY, "contig", "is_rev", "pos", "mapq", "x0", "x1")
+    final = chosen.join(picked.select(*KEY, "x0", "x1"), KEY).unionByName(own)
+    sam = B.to_sam(final, reads, tiles, budget).unionByName(B.rescued_to_sam(found, reads)).join(keys, KEY)
+    proper = best.select(F.col("r1_path").alias("pair_path"), F.col("read_id").alias("pair_id")).union(found.select(*P.PAIR)).distinct()
+    sam = cut_lineage(sam.join(proper.withColumn("proper", F.lit(A.PROPER)), P.PAIR, "left"))
+    flag = F.col("flag") + A.PAIRED + F.when(F.col("mate") == 1, A.FIRST).otherwise(A.SECOND) + F.coalesce("proper", F.lit(0))
     sam = sam.withColumn("flag", flag.cast("int"))
     # Mate fields: the same rules as for existing paired alignments, keyed by pair.
-    typed = sam.select(F.col("r1_path").alias("path"), F.concat_ws(":", F.col("read_id").cast("string")).alias("qname"),
-                       "flag", "rname", "pos", "cigar")
-    mf = A.mate_fields(typed).select(F.col("path").alias("r1_path"), F.col("qname").cast("long").alias("read_id"), "mate",
-                                     F.col("rname").alias("m_rname"), F.col("pos").alias("m_pos"), F.col("flag").alias("m_flag"),
-                                     "rnext", "pnext", "tlen")
-    out = sam.drop("rnext", "pnext", "tlen").join(mf, ["r1_path", "read_id", "mate"], "left")
-    return out.select("path", "read_id", "qname", F.coalesce("m_flag", "flag").alias("flag"),
-                      F.coalesce("m_rname", "rname").alias("rname"), F.coalesce("m_pos", "pos").alias("pos"), "mapq", "cigar",
-                      F.coalesce("rnext", F.lit("*")).alias("rnext"), F.coalesce("pnext", F.lit(0)).alias("pnext"),
-                      F.coalesce("tlen", F.lit(0)).alias("tlen"), "seq", "qual", "tags")
+    typed = sam.select(F.col("pair_path").alias("path"), F.col("pair_id").cast("string").alias("qname"), "flag", "rname", "pos", "cigar")
+    mf = A.mate_fields(typed).select(F.col("path").alias("pair_path"), F.col("qname").cast("long").alias("pair_id"), "mate",
+                                     *[F.col(c).alias("m_" + c) for c in ("rname", "pos", "flag", "rnext", "pnext", "tlen")])
+    out = sam.join(mf, [*P.PAIR, "mate"], "left")
+    turned = A.bit("flag", A.REVERSE) != A.bit("m_flag", A.REVERSE)  # an unmapped mate of a reverse hit
+    fixed = {"flag": None, "rname": None, "pos": None, "rnext": "*", "pnext": 0, "tlen": 0}
+    return out.select(*KEY, "qname", *[F.coalesce("m_" + c, c if v is None else F.lit(v)).alias(c) for c, v in fixed.items()], "mapq", "cigar",
+                      F.when(turned, reverse_complement("seq")).otherwise(F.col("seq")).alias("seq"),
+                      F.when(turned, F.reverse("qual")).otherwise(F.col("qual")).alias("qual"), "tags").select(*SAM_COLUMNS)
 
 
 def _sw_pair_parts(reads: DataFrame, genome: Genome):
@@ -570,8 +629,7 @@ def align_sw_paired(spark: SparkSession, root: str) -> DataFrame:
 
 def sw_paired_records(reads: DataFrame, genome: Genome) -> DataFrame:
     """SAM rows of paired reads by local alignment, missing mates sought beside their partner.
-    Proper pairs take their chosen hits as primary with MAPQ max(own, min(pair MAPQ, own + 40)),
-    and their other parts as supplementary rows; other reads keep their resolved hits."""
+    Proper pairs take their chosen hits as primary with the MAPQ of the pair, and their other parts as supplementary rows; other reads keep their resolved hits."""
     from ..operators import pairing as P
     from ..operators import sw as W
     reads, marked, m1, m2, model, pairs, o = _sw_pair_parts(reads, genome)
@@ -580,7 +638,7 @@ def sw_paired_records(reads: DataFrame, genome: Genome) -> DataFrame:
     near = reads.join(P.close_pairs(m1, m2, model), P.PAIR, "left_semi").select(*KEY, F.lit(True).alias("near"))
     rec = rec.join(P.chosen_hits(pairs, reads), KEY, "left").join(near, KEY, "left")
     mine, paired = F.col("chain_id") == F.col("taken"), F.col("taken").isNotNull()
-    better = F.greatest("mapq", F.least(F.col("pair_q"), F.col("mapq") + 40)).cast("int")
+    better = P.pair_quality(o)
     records = (rec.where((F.col("parent") == -1) | F.coalesce(mine, F.lit(False))).withColumn("mapq", F.when(mine, better).otherwise(F.col("mapq")))
                .withColumn("nth", F.when(mine, 1).when(paired, F.col("nth") + 1).otherwise(F.col("nth")))
                .withColumn("kind", F.when(mine, "primary").when(paired, "supplementary").otherwise(F.col("kind")))
@@ -590,46 +648,10 @@ def sw_paired_records(reads: DataFrame, genome: Genome) -> DataFrame:
 
 
 def backtrack_rescue(spark: SparkSession, root: str) -> DataFrame:
-    """Unplaced or improperly paired mates of old-style pairs rescued by local alignment
-    in the window that the confidently placed mate (MAPQ >= 17) and the backtrack insert
-    model imply (mean +- 3 sd, so 6 sd wide, plus the read length on each side); a rescue
-    needs a score of at least 20."""
-    from ..operators import backtrack as B
+    """Mates of old-style pairs that are placed beside their partner by local alignment."""
     from ..operators import pairing as P
     reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
     pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
-    r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("mate", F.lit(1)) \
-        .withColumn("pair_path", F.col("path"))
-    r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), F.col("r1_path").alias("pair_path")), "path") \
-        .withColumn("mate", F.lit(2))
-    preads = cut_lineage(r1.unionByName(r2).withColumn("pair_id", F.col("read_id")).withColumn("library", F.col("read_group")))
-    hits = cut_lineage(B.bounded_hits(preads, tiles, kmers, budget))
-    picked = cut_lineage(B.pick_hit(hits, preads, budget))
-    model = cut_lineage(B.insert_model(picked, preads, pairs))
-    best = B.pair_hits(hits, picked, preads, pairs, model)
-    lens = preads.select(*KEY, *P.PAIR, "mate", "library", F.length("seq").alias("rlen"))
-    anc = picked.where(F.col("contig").isNotNull() & (F.col("mapq") >= 17)).join(lens, KEY)
-
-    def side(m, prefix):
-        a = anc.where(F.col("mate") == m)
-        cols = [*P.PAIR] + (["library"] if m == 1 else [])
-        return a.select(*cols, F.lit(0).alias(prefix + "rank"), F.lit(0).alias(prefix + "score"), F.col("contig").alias(prefix + "contig"),
-                        F.col("is_rev").alias(prefix + "is_rev"), (F.col("pos") - 1).alias(prefix + "rb"),
-                        (F.col("pos") - 1 + F.col("rlen")).alias(prefix + "re"))
-
-    m1, m2 = side(1, "a_"), side(2, "b_")
-    m2_lib = m2.join(lens.select(*P.PAIR, "library").distinct(), P.PAIR)
-    m2 = m2_lib
-    model_fr = model.where(~F.col("failed")).select(
-        F.col("read_group").alias("library"), F.lit("FR").alias("orientation"),
-        F.greatest(rnd_col(F.col("mean") - 3 * F.col("std")), F.lit(1)).alias("low"),
-        rnd_col(F.col("mean") + 3 * F.col("std")).alias("high"), F.lit(False).alias("failed"))
-    proper = best.select(F.col("r1_path").alias("pair_path"), F.col("read_id").alias("pair_id"), F.lit(True).alias("proper"))
-    o = M.MemOptions(min_seed_len=20)
-    lengths = I.genome_records(spark, root).select(F.col("name").alias("contig"), F.col("length").alias("clen"))
-    return P.rescue_mates(m1, m2.drop("library"), proper, preads, model_fr, tiles, lengths, o)
-
-
-def rnd_col(x):
-    from ..operators.alignments import rnd
-    return rnd(x)
+    reads = cut_lineage(_mate_files(reads, pairs))
+    found = _backtrack_pairs(reads, pairs, tiles, kmers, budget, _genome_lengths(spark, root))[-1]
+    return found.join(reads.select(*KEY, "mate"), KEY).select(*P.PAIR, "mate", "contig", "is_rev", "rb", "re", "score", "cigar", "nm", "md", "mapq")

@@ -5,6 +5,9 @@ import types
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from seqweave.operators import backtrack
 from seqweave.operators import genome as genomes
 from seqweave.plans import align_jobs
 
@@ -40,7 +43,14 @@ def tables(spark, contig, k):
                                  lengths=spark.createDataFrame([("main", len(contig))], "contig string, clen int"))
 
 
-@pytest.mark.parametrize("records, k", [(align_jobs.paired_records, 19), (align_jobs.sw_paired_records, 15)])
+def short_read_records(reads, genome):
+    spark = reads.sparkSession
+    files, single = spark.createDataFrame([("f1", "f2", "rg")], "r1_path string, r2_path string, read_group string"), reads.drop("pair_path", "pair_id", "mate", "library")
+    sam = align_jobs.backtrack_paired_records(single, files, genome.tiles, genome.kmers, backtrack.budget_table(single), genome.lengths)
+    return sam.join(reads.select("path", "read_id", "pair_id", "mate"), ["path", "read_id"]).withColumn("kind", F.lit("primary"))
+
+
+@pytest.mark.parametrize("records, k", [(align_jobs.paired_records, 19), (align_jobs.sw_paired_records, 15), (short_read_records, 12)])
 def test_mates_without_seeds_are_placed(spark, contig, pairs, records, k):
     reads, starts = pairs
     found = {(r.pair_id, r.mate): r for r in records(reads, tables(spark, contig, k)).where("kind in ('primary', 'unmapped')").collect()}
