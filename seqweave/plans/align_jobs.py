@@ -213,11 +213,25 @@ def align_long_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_alignments(spark: SparkSession, root: str) -> DataFrame:
-    """Reads recovered from earlier SAM alignments (mate 1, mate 2 and unpaired rows,
-    reverse strand undone) realigned with the MEM algorithm, keeping their read groups,
-    with ALT hits lifted to the primary assembly (lifted_rname, lifted_pos)."""
+    """Reads recovered from earlier SAM alignments (mate 1, mate 2 and unpaired rows, reverse strand
+    undone) realigned with the MEM algorithm, keeping their read groups.
+
+    The new records are post-processed with the ALT map: mapping qualities are estimated again
+    between groups of hits that overlap on the primary assembly (``om`` keeps the aligner's), and hits
+    on ALT contigs in the reported hit's group get supplementary rows of their own, without bases."""
+    from .sam_jobs import adjust_records
+    sam = cut_lineage(remapped_records(spark, root).withColumn("line_no", F.monotonically_increasing_id()))
+    fixed = adjust_records(sam, spark, root).select("path", "line_no", "alt_index", "flag", "rname", "pos", "mapq", "cigar", "om")
+    rest = sam.select("path", "line_no", "read_id", "qname", "rnext", "pnext", "tlen", "seq", "qual", "tags")
+    own = F.col("alt_index") == 0
+    return fixed.join(rest, ["path", "line_no"]).select(
+        *[F.when(own, F.col(c)).otherwise(other).alias(c) if (other := {"seq": "*", "qual": "*", "tags": None}.get(c, c)) != c else F.col(c)
+          for c in SAM_COLUMNS], "om")
+
+
+def remapped_records(spark: SparkSession, root: str) -> DataFrame:
+    """SAM rows of the reads recovered from earlier alignments, before post-processing."""
     from ..operators import alignments as A
-    from ..operators import alt as ALT
     rec = I.sam_records(spark, root)
     parts = [A.alignments_to_reads(rec, w) for w in (1, 2, 0)]
     recovered = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -225,20 +239,36 @@ def remap_alignments(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("seq", F.regexp_replace(F.upper("seq"), "[^ACGT]", "N"))
     reads = recovered.select("path", "read_id", F.col("qname").alias("name"), "seq", "qual", "read_group",
                              F.col("path").alias("pair_path"), F.xxhash64("qname").alias("pair_id"), "mate",
-                             F.lit(None).cast("string").alias("library"))
-    reads = reads.withColumn("library", F.coalesce("read_group", F.lit("")))
-    genome = Genome(spark, root)
-    sam = paired_records(reads, genome)
-    amap, _ = I.alt_map(spark, root)
-    blocks = ALT.alt_blocks(amap)
-    hits = sam.where(F.col("rb").isNotNull()).select(
-        "path", F.col("read_id").alias("line_no"), "qname", F.col("rname").alias("alt"), F.col("rb").alias("alt_start"),
-        F.col("re").alias("alt_end"), "is_rev").join(genome.alt.withColumnRenamed("contig", "alt").select("alt"), "alt", "left_semi")
-    lifted = ALT.lift_hits(hits, blocks).select("path", F.col("line_no").alias("read_id"), F.col("alt").alias("rname"),
-                                                 F.col("alt_start").alias("rb"), F.col("rname").alias("lifted_rname"),
-                                                 (F.col("lifted_start") + 1).alias("lifted_pos"))
-    out = sam.join(lifted, ["path", "read_id", "rname", "rb"], "left")
-    return out.select(*SAM_COLUMNS, "lifted_rname", "lifted_pos")
+                             F.coalesce("read_group", F.lit("")).alias("library"))
+    return paired_records(reads, Genome(spark, root))
+
+
+CHANGES = ["same", "moved", "lost", "gained", "unmapped"]
+
+
+def remap_changes(before: DataFrame, after: DataFrame, slack: int = 5) -> DataFrame:
+    """How many reads of each file stayed, moved, were lost or were gained from one table of SAM records
+    to the next, and how many of them are now placed with a mapping quality of 30 or more.
+
+    A read is a mate of a file's read name.  It stays when contig and strand are equal and its first
+    base, clipped ones included, moves by at most ``slack``.  Reads with several earlier primary records
+    are left out.  Every file has a row for each change."""
+    key = ["path", "qname", "mate"]
+    unplaced = F.col("flag").bitwiseAND(4) != 0
+    primary = lambda r, p: r.where(F.col("flag").bitwiseAND(0x900) == 0).withColumn("mate", F.col("flag").bitwiseAND(0xC0)).groupBy(*key).agg(
+        F.count("*").alias(p + "n"), F.min(F.when(~unplaced, F.struct("rname", F.col("flag").bitwiseAND(16).alias("rev"), _first_base().alias("at"), "mapq"))).alias(p))
+    j = primary(before, "old").where("oldn = 1").join(primary(after, "new"), key, "left")
+    near = (F.col("old.rname") == F.col("new.rname")) & (F.col("old.rev") == F.col("new.rev")) & (F.abs(F.col("old.at") - F.col("new.at")) <= slack)
+    change = (F.when(F.col("old").isNull() & F.col("new").isNull(), "unmapped").when(F.col("old").isNull(), "gained")
+              .when(F.col("new").isNull(), "lost").when(near, "same").otherwise("moved"))
+    counts = j.groupBy("path", change.alias("change")).agg(F.count("*").alias("n_reads"), F.count_if(F.coalesce(F.col("new.mapq") >= 30, F.lit(False))).alias("n_confident"))
+    grid = before.select("path").distinct().select("path", F.explode(F.array(*map(F.lit, CHANGES))).alias("change"))
+    return grid.join(counts, ["path", "change"], "left").na.fill(0, ["n_reads", "n_confident"])
+
+
+def remap_concordance(spark: SparkSession, root: str) -> DataFrame:
+    """What remapping (:func:`remap_alignments`) changes for the reads of every alignment file."""
+    return remap_changes(I.sam_records(spark, root), remap_alignments(spark, root))
 
 
 def _backtrack_inputs(spark: SparkSession, root: str):

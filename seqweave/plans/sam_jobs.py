@@ -63,6 +63,19 @@ def call_snv_genotypes(spark: SparkSession, root: str) -> DataFrame:
     return coverage.snv_genotypes(I.sam_records(spark, root), I.genome_tiles(spark, root, None))
 
 
+def cohort_snv_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency of every single-base variant over all alignment files, each a sample."""
+    files = lines(spark, root, "sam_lines", "aln/%").select("path").distinct().count()
+    return coverage.cohort_frequencies(coverage.genotypes(I.sam_records(spark, root), I.genome_tiles(spark, root, None)), files)
+
+
+def validate_alignment_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every faulty record of every SAM file with what is wrong with it."""
+    from ..operators.validation import find_problems
+    from .genome_jobs import recompute_nm_md
+    return find_problems(lines(spark, root, "sam_lines"), recompute_nm_md(spark, root).select("path", "line_no", "nm"))
+
+
 def mark_duplicates(spark: SparkSession, root: str, counts_out: str | None = None) -> DataFrame:
     """Every record with its duplicate flag; templates and duplicates are counted per library
     in a table of their own, by default in a new folder beside the checkpoints."""
@@ -199,10 +212,9 @@ def hla_typing(spark: SparkSession, root: str) -> DataFrame:
     return H.call_genotypes(hits)
 
 
-def _alt_adjusted(spark: SparkSession, root: str):
-    """Primary records with their XA hits, lifted, scored and grouped; returns
-    (all records, per-hit table, adjustment)."""
-    every = I.sam_records(spark, root)
+def _alt_adjusted(every: DataFrame, spark: SparkSession, root: str):
+    """Primary ones of the records with their XA hits, lifted, scored and grouped; returns
+    the per-hit table and the adjustment."""
     rec = every.where(A.is_primary() & ~A.bit("flag", A.UNMAPPED) & (F.col("cigar") != "*"))
     amap, _ = I.alt_map(spark, root)
     blocks = ALT.alt_blocks(amap)
@@ -224,7 +236,7 @@ def _alt_adjusted(spark: SparkSession, root: str):
                     F.coalesce("l_rname", "rname0").alias("rname"), F.coalesce("l_s", "s0").alias("start"),
                     F.coalesce("l_e", "e0").alias("end"))
     adj = ALT.adjust_alt_mapq(hits, ["path", "line_no"])
-    return every, hits, adj
+    return hits, adj
 
 
 def adjust_alt_mapq(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +244,12 @@ def adjust_alt_mapq(spark: SparkSession, root: str) -> DataFrame:
     overlap after lifting ALT hits to the primary assembly (om keeps the old value), plus one
     ALT supplementary row per XA hit on an ALT contig in the reported hit's group.  Unmapped,
     secondary and supplementary records stay as they are, with a null om."""
-    rec, hits, adj = _alt_adjusted(spark, root)
+    return adjust_records(I.sam_records(spark, root), spark, root)
+
+
+def adjust_records(rec: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+    """:func:`adjust_alt_mapq` for any table of typed SAM records keyed by ``path, line_no``."""
+    hits, adj = _alt_adjusted(rec, spark, root)
     main = rec.select("path", "line_no", "qname", "flag", "rname", "pos", "cigar", F.col("mapq").alias("own")).join(
         adj, ["path", "line_no"], "left").select(
         "path", "line_no", F.lit(0).alias("alt_index"), "qname", "flag", "rname", "pos", "cigar",
