@@ -125,21 +125,28 @@ def extend_chains(chains: DataFrame, reads: DataFrame, tiles: DataFrame, contig_
                       F.col("nm").cast("int").alias("nm"), "md", "ungapped")
 
 
+STRETCH = 256
+
+
 def dedup_regions(regions: DataFrame, key: list[str] = READ_KEY) -> DataFrame:
     """Drop a region when another region of the same read, contig and strand overlaps it
     by more than 95% on both read and genome and scores better (ties: lower chain_id
-    wins).  A self-join within one read."""
-    a = regions.alias("a")
-    b = regions.select(*key, "contig", "is_rev", *[F.col(c).alias("b_" + c) for c in ["chain_id", "qb", "qe", "rb", "re", "score"]])
-    j = regions.join(b, [*key, "contig", "is_rev"])
+    wins).
+
+    The shorter of two such regions has its middle inside the longer one, so a region meets only
+    those whose middle lies in a stretch of the genome that it covers, not all of its read."""
+    mine = ["chain_id", "qb", "qe", "rb", "re", "score"]
+    stretch = lambda at: F.floor(at / STRETCH)
+    long = regions.select(*key, "contig", "is_rev", *mine, F.explode(F.sequence(stretch(F.col("rb")), stretch(F.col("re")))).alias("stretch"))
+    short = regions.select(*key, "contig", "is_rev", *[F.col(c).alias("b_" + c) for c in mine], stretch((F.col("rb") + F.col("re")) / 2).alias("stretch"))
+    j = long.join(short, [*key, "contig", "is_rev", "stretch"]).where("chain_id != b_chain_id")
     qo = F.least("qe", "b_qe") - F.greatest("qb", "b_qb")
     ro = F.least("re", "b_re") - F.greatest("rb", "b_rb")
     ql = F.least(F.col("qe") - F.col("qb"), F.col("b_qe") - F.col("b_qb"))
     rl = F.least(F.col("re") - F.col("rb"), F.col("b_re") - F.col("b_rb"))
-    beaten = (F.col("chain_id") != F.col("b_chain_id")) & (qo > 0.95 * ql) & (ro > 0.95 * rl) & (
-        (F.col("b_score") > F.col("score")) | ((F.col("b_score") == F.col("score")) & (F.col("b_chain_id") < F.col("chain_id"))))
-    losers = j.where(beaten).select(*key, "chain_id").distinct()
-    return regions.join(losers, [*key, "chain_id"], "left_anti")
+    first = (F.col("score") > F.col("b_score")) | ((F.col("score") == F.col("b_score")) & (F.col("chain_id") < F.col("b_chain_id")))
+    losers = j.where((qo > 0.95 * ql) & (ro > 0.95 * rl)).select(*key, F.when(first, F.col("b_chain_id")).otherwise(F.col("chain_id")).alias("chain_id"))
+    return regions.join(losers.distinct(), [*key, "chain_id"], "left_anti")
 
 
 def fuse_regions(regions: DataFrame, reads: DataFrame, tiles: DataFrame, contig_len: DataFrame, o: MemOptions = MemOptions(),

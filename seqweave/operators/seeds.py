@@ -11,10 +11,14 @@ read's own matches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dna import kmer_code, reverse_complement
+from ..session import fresh_folder
 
 READ_KEY = ["path", "read_id"]
 MAX_REPORT_OCC = 20
@@ -34,15 +38,35 @@ def read_kmers(reads: DataFrame, k: int, key: list[str] = READ_KEY) -> DataFrame
         .select(*key, "is_rev", "rlen", F.col("qpos").cast("int").alias("qpos"), kmer_code("s").alias("kmer"))
 
 
-def exact_matches(rk: DataFrame, gk: DataFrame, k: int, key: list[str] = READ_KEY,
-                  max_kmer_occ: int | None = None) -> DataFrame:
+PLACES_PER_PART = 64
+
+
+def frequent_kmers(gk: DataFrame, per_part: int = PLACES_PER_PART) -> DataFrame:
+    """kmer, parts of the k-mers with over ``per_part`` genome places, written so that the planner
+    knows the table's size: it is broadcast when small and shuffled otherwise."""
+    found = gk.groupBy("kmer").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > per_part).select(
+        "kmer", F.ceil(F.col("n") / per_part).cast("int").alias("parts"))
+    path = fresh_folder(gk.sparkSession, "frequent-kmers")
+    found.write.parquet(path)
+    return gk.sparkSession.read.schema(found.schema).parquet(path)
+
+
+def seed_hits(rk: DataFrame, gk: DataFrame, per_part: int = PLACES_PER_PART) -> DataFrame:
+    """Every read k-mer with every genome place of it.
+
+    The places of a frequent k-mer are dealt to parts of about ``per_part`` and its read k-mers are
+    copied to each part, so a repeat with millions of places is spread over many tasks."""
+    frequent = frequent_kmers(gk, per_part)
+    parts = F.coalesce("parts", F.lit(1))
+    places = gk.join(frequent, "kmer", "left").withColumn("part", F.pmod(F.hash("contig", "rpos"), parts)).drop("parts")
+    asked = rk.join(frequent, "kmer", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return asked.join(places, ["kmer", "part"]).drop("part")
+
+
+def exact_matches(rk: DataFrame, gk: DataFrame, k: int, key: list[str] = READ_KEY) -> DataFrame:
     """Maximal exact matches: key, is_rev, qb, qe (read as sequenced), contig, corder,
-    rb, length.  ``gk`` holds kmer, contig, corder, rpos (and occ when
-    ``max_kmer_occ`` limits which genome k-mers take part)."""
-    g = gk
-    if max_kmer_occ is not None:
-        g = g.where(F.col("occ") <= max_kmer_occ)
-    hits = rk.join(g.select("kmer", "contig", "corder", "rpos"), "kmer")
+    rb, length.  ``gk`` holds kmer, contig, corder, rpos; it is read twice."""
+    hits = seed_hits(rk, gk.select("kmer", "contig", "corder", "rpos"))
     hits = hits.withColumn("diag", F.col("rpos") - F.col("qpos"))
     grp = Window.partitionBy(*key, "is_rev", "contig", "diag").orderBy("qpos")
     hits = hits.withColumn("isl", F.col("qpos") - F.row_number().over(grp))
@@ -145,6 +169,58 @@ def reseed(matches: DataFrame, smems: DataFrame, key: list[str] = READ_KEY, min_
 RARE_OCC = 20
 
 
+def shortest_rare_spans(stretches: list[tuple[int, int]], spans: list[tuple[int, int, int]], min_len: int,
+                        max_occ: int) -> list[tuple[int, int, int]]:
+    """Scan each stretch of a read from left to right for the shortest spans of at least ``min_len``
+    bases with fewer than ``max_occ`` places; the next search starts where the last one ended.
+
+    ``spans`` are the read's maximal matches as (start, end, places).  A piece of the read occurs
+    once inside every match that contains it, so its places are counted from these alone."""
+    spans = sorted(spans, key=lambda s: -s[1])
+    found = []
+    for at, stop in stretches:
+        while at + min_len <= stop:
+            around, end = 0, at + min_len
+            for a, b, n in spans:
+                if a <= at:
+                    around += n
+                    if around >= max_occ:
+                        end = max(end, b + 1)
+                        break
+            if end > stop:
+                break
+            occ = sum(n for a, b, n in spans if a <= at and b >= end)
+            if occ:
+                found.append((at, end, occ))
+            at = end
+    return found
+
+
+def rare_seeds(reads: DataFrame, matches: DataFrame, min_len: int, max_occ: int = RARE_OCC, key: list[str] = READ_KEY) -> DataFrame:
+    """Third reseeding pass: :func:`shortest_rare_spans` of every read, between its unknown bases.
+
+    ``min_len`` must not be below the k-mer length of ``matches``.  Returns key, qb, qe, occ."""
+    spans = matches.groupBy(*key, "qb", "qe").agg(F.count(F.lit(1)).cast("int").alias("occ"))
+    spans = spans.groupBy(*key).agg(F.collect_list(F.struct("qb", "qe", "occ")).alias("spans"))
+    known = F.split(F.regexp_replace(F.upper("seq"), "[^ACGT]", "N"), "N")
+    rows = reads.select(*key, F.transform(known, F.length).alias("lengths")).join(spans, key)
+    schema = matches.select(*key, "qb", "qe", F.lit(0).cast("long").alias("occ")).schema
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                stretches, at = [], 0
+                for n in row["lengths"]:
+                    stretches.append((at, at + int(n)))
+                    at += int(n) + 1
+                spans = [(s["qb"], s["qe"], s["occ"]) for s in row["spans"]]
+                out += [(*[row[c] for c in key], *span) for span in shortest_rare_spans(stretches, spans, min_len, max_occ)]
+            yield pd.DataFrame(out, columns=[*key, "qb", "qe", "occ"])
+
+    return rows.mapInPandas(scan, schema)
+
+
 def seed_places(matches: DataFrame, k: int, key: list[str] = READ_KEY) -> DataFrame:
     """Genome places that the aligner starts from: those of the super-maximal spans, of the shorter,
     more frequent spans in the middle of long rare ones, and of every other span above ``k``

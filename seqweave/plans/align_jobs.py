@@ -24,8 +24,8 @@ SAM_COLUMNS = ["path", "read_id", "qname", "flag", "rname", "pos", "mapq", "ciga
 
 
 class Genome:
-    """The analysis genome's tables, built once per job: tiles, k-mer positions with
-    occurrence counts, contig lengths and ALT flags."""
+    """The analysis genome's tables, built once per job: tiles, k-mer positions, contig
+    lengths and ALT flags."""
 
     def __init__(self, spark: SparkSession, root: str, k: int = 19, path: str | None = None):
         gl = I.genome_lines(spark, root, path)
@@ -37,7 +37,7 @@ class Genome:
         # k-mers feed several joins, and short lineage keeps plans small and lets lost
         # executors recover from the checkpoint instead of re-parsing the FASTA text.
         self.tiles = cut_lineage(G.tiles(pieces))
-        self.kmers = cut_lineage(G.with_occurrence(G.kmer_positions(self.tiles, k)))
+        self.kmers = cut_lineage(G.kmer_positions(self.tiles, k))
         self.lengths = cut_lineage(pieces.groupBy("contig").agg(
             F.max(F.col("start") + F.length("piece")).cast("int").alias("clen")))
         self.alt = cut_lineage(I.alt_names(spark, root).select(F.col("name").alias("contig"), F.lit(True).alias("is_alt")))
