@@ -73,8 +73,13 @@ def contig_ranks(headers_typed: DataFrame) -> DataFrame:
 
 def coordinate_sort(records: DataFrame, ranks: DataFrame) -> DataFrame:
     """Records ordered by contig rank, pos, qname, flag with unmapped (rname '*') last;
-    ``ordinal`` is the 0-based position within each file.  A range-partitioned global
-    sort; the ordinal comes from per-partition counts, not a single-task window."""
+    ``ordinal`` is the 0-based position within each file."""
+    return with_ordinal(records, ranks).select("path", "ordinal", "qname", "flag", "rname", "pos")
+
+
+def with_ordinal(records: DataFrame, ranks: DataFrame) -> DataFrame:
+    """All columns of ``records`` and their ``ordinal`` (:func:`coordinate_sort`).  A range-partitioned
+    global sort; the ordinal comes from per-partition counts, not a single-task window."""
     from ..functions.ordered import prefix_sum
     r = records.join(ranks, ["path", "rname"], "left")
     key = F.when(F.col("rname") == "*", F.lit(1 << 30)).otherwise(F.coalesce("rank", F.lit((1 << 30) - 1)))
@@ -86,7 +91,7 @@ def coordinate_sort(records: DataFrame, ranks: DataFrame) -> DataFrame:
     seq = r.repartitionByRange(*keys).sortWithinPartitions(*keys) \
         .withColumn("seq_no", F.monotonically_increasing_id())
     seq = prefix_sum(seq, ["path"], "seq_no", F.lit(1), "ordinal", block=1 << 33)
-    return seq.select("path", F.col("ordinal").cast("long"), "qname", "flag", "rname", "pos")
+    return seq.drop("rank", "k_rank", "seq_no")
 
 
 def split_xa(records: DataFrame) -> DataFrame:

@@ -80,10 +80,15 @@ def mark_duplicates(spark: SparkSession, root: str, counts_out: str | None = Non
     """Every record with its duplicate flag; templates and duplicates are counted per library
     in a table of their own, by default in a new folder beside the checkpoints."""
     rec, head, _ = I.sam_parts(spark, root)
-    groups = sam.parse_headers(head).where("type = 'RG'").groupBy("path", F.col("tags")["ID"].alias("read_group")).agg(F.min(F.col("tags")["LB"]).alias("lb"))
+    return flag_duplicates(rec, sam.parse_headers(head), counts_out)
+
+
+def flag_duplicates(rec: DataFrame, headers: DataFrame, counts_out: str | None = None) -> DataFrame:
+    """:func:`mark_duplicates` for any table of SAM records and the typed headers of their files."""
+    groups = headers.where("type = 'RG'").groupBy("path", F.col("tags")["ID"].alias("read_group")).agg(F.min(F.col("tags")["LB"]).alias("lb"))
     templates = cut_lineage(duplicates.judge_templates(duplicates.with_library(rec, groups)))
     (templates.groupBy("library").agg(F.count("*").alias("templates"), F.count_if("duplicate").alias("duplicates"))
-     .write.parquet(counts_out or fresh_folder(spark, "duplicate-counts")))
+     .write.parquet(counts_out or fresh_folder(rec.sparkSession, "duplicate-counts")))
     return duplicates.flag_records(duplicates.with_library(rec, groups), templates)
 
 
