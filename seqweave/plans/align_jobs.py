@@ -70,8 +70,8 @@ def mem_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOptions
     return M.format_sam(rec, reads, xa)
 
 
-def fastq_reads(spark: SparkSession, root: str, layouts: list[str]) -> DataFrame:
-    r = R.normalize_reads(I.reads_with_delivery(spark, root)).where(F.col("layout").isin(*layouts))
+def fastq_reads(spark: SparkSession, root: str, layouts: list[str], files: DataFrame | None = None) -> DataFrame:
+    r = R.normalize_reads(I.reads_with_delivery(spark, root, files)).where(F.col("layout").isin(*layouts))
     return r
 
 
@@ -168,20 +168,19 @@ def paired_records(reads: DataFrame, genome: Genome, o: M.MemOptions = M.MemOpti
     return P.pair_flags(sam, reads)
 
 
-def mate_file_reads(spark: SparkSession, root: str) -> DataFrame:
+def mate_file_reads(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Reads of two-file pairs with their pair key: mate 1 files name the pair."""
-    latest = I.manifest_latest(spark, root)
-    pairs = R.mate_file_pairs(latest)
-    reads = fastq_reads(spark, root, ["paired"])
+    pairs = R.mate_file_pairs(I.manifest_latest(spark, root, files))
+    reads = fastq_reads(spark, root, ["paired"], files)
     r1 = reads.join(pairs.select(F.col("r1_path").alias("path")), "path").withColumn("pair_path", F.col("path"))
     r2 = reads.join(pairs.select(F.col("r2_path").alias("path"), F.col("r1_path").alias("pair_path")), "path")
     both = r1.unionByName(r2).withColumn("pair_id", F.col("read_id"))
     return both.withColumn("mate", F.col("mate").cast("int"))
 
 
-def interleaved_reads(spark: SparkSession, root: str) -> DataFrame:
+def interleaved_reads(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
     """Reads of interleaved files with pair keys from neighbouring equal names."""
-    reads = fastq_reads(spark, root, ["interleaved"])
+    reads = fastq_reads(spark, root, ["interleaved"], files)
     split = R.split_interleaved(reads)
     return reads.drop("mate").join(split, KEY).withColumn("pair_path", F.col("path"))
 
@@ -199,17 +198,21 @@ def align_mem_interleaved(spark: SparkSession, root: str) -> DataFrame:
     return paired_records(interleaved_reads(spark, root), Genome(spark, root)).select(*SAM_COLUMNS)
 
 
+def long_reads(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
+    """Reads of FASTA files with their numeric QUAL files."""
+    from . import read_jobs
+    lr = read_jobs.qual_to_fastq(spark, root, files=files)
+    latest = I.manifest_latest(spark, root, files).select("path", "read_group")
+    reads = lr.select("path", F.col("record").alias("read_id"), "name", F.upper("seq").alias("seq"), "qual").join(latest, "path")
+    return reads.withColumn("seq", F.regexp_replace("seq", "[^ACGT]", "N"))
+
+
 def align_long_reads(spark: SparkSession, root: str) -> DataFrame:
     """Long noisy reads (FASTA with numeric QUAL files) aligned with the MEM algorithm
     under the long-read preset (k 17, low gap and mismatch costs, no clipping penalty),
     giving split hits as supplementary rows."""
-    from . import read_jobs
-    lr = read_jobs.qual_to_fastq(spark, root)
-    latest = I.manifest_latest(spark, root).select("path", "read_group")
-    reads = lr.select("path", F.col("record").alias("read_id"), "name", F.upper("seq").alias("seq"), "qual").join(latest, "path")
-    reads = reads.withColumn("seq", F.regexp_replace("seq", "[^ACGT]", "N"))
     o = M.LONG_READ
-    return mem_records(reads, Genome(spark, root, k=o.min_seed_len), o).select(*SAM_COLUMNS)
+    return mem_records(long_reads(spark, root), Genome(spark, root, k=o.min_seed_len), o).select(*SAM_COLUMNS)
 
 
 def remap_alignments(spark: SparkSession, root: str) -> DataFrame:

@@ -43,22 +43,23 @@ def genome_tiles(spark, root, path=G.GENOME_PATH, width=G.TILE, overlap=G.OVERLA
     return G.tiles(contig_pieces(spark, root, path), width, overlap)
 
 
-def manifest_latest(spark, root) -> DataFrame:
-    return manifest.latest_deliveries(read_table(spark, root, "read_files"))
+def manifest_latest(spark, root, files: DataFrame | None = None) -> DataFrame:
+    """One row per file of the manifest, or of ``files``, some rows of it."""
+    return manifest.latest_deliveries(read_table(spark, root, "read_files") if files is None else files)
 
 
-def fastq_records(spark, root) -> tuple[DataFrame, DataFrame]:
-    """(reads, rejects) of every FASTQ file named in the manifest."""
-    files = manifest.files_of_format(read_table(spark, root, "read_files"), "fastq")
+def fastq_records(spark, root, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(reads, rejects) of every FASTQ file named in the manifest, or in ``files``."""
+    files = manifest.files_of_format(read_table(spark, root, "read_files") if files is None else files, "fastq")
     rl = lines(spark, root, "read_lines").join(files, "path", "left_semi")
     return fastq.parse_fastq(rl)
 
 
-def reads_with_delivery(spark, root) -> DataFrame:
+def reads_with_delivery(spark, root, files: DataFrame | None = None) -> DataFrame:
     """FASTQ reads joined with the latest delivery row of their file (the manifest has one
     row per file, far smaller than the reads; broadcast by the planner when it fits)."""
-    reads, _ = fastq_records(spark, root)
-    latest = manifest_latest(spark, root).select(
+    reads, _ = fastq_records(spark, root, files)
+    latest = manifest_latest(spark, root, files).select(
         "path", "layout", "mate", "quality_offset", "read_group", "sample", "library", "platform",
         "platform_unit", "delivered_at")
     return reads.join(latest, "path")

@@ -96,11 +96,11 @@ def read_prep_report(spark: SparkSession, root: str, q: int = 20) -> DataFrame:
                       F.when(F.col("bases") > 0, F.round(F.col("trimmed_bases") / F.col("bases"), 9)).otherwise(F.lit(0.0)).alias("trimmed_share"))
 
 
-def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None) -> DataFrame:
+def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None, files: DataFrame | None = None) -> DataFrame:
     """FASTA long reads combined with their numeric QUAL records by record position.  Records
     without a partner, or whose names or lengths disagree, are written to ``rejects_out``, by
-    default a new folder beside the checkpoints."""
-    rf = read_table(spark, root, "read_files")
+    default a new folder beside the checkpoints.  ``files`` limits the job to some rows of the manifest."""
+    rf = read_table(spark, root, "read_files") if files is None else files
     fa = rf.where(F.col("format") == "fasta").select(F.col("path").alias("fa_path"), "read_group").distinct()
     qu = rf.where(F.col("format") == "qual").select(F.col("path").alias("q_path"), "read_group").distinct()
     pairs = fa.join(qu, "read_group")
