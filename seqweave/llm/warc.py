@@ -13,7 +13,7 @@ from seqweave.llm.storage import shared_path, stored
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
-RECORD_SCHEMA = ("record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
+RECORD_SCHEMA = ("record_type string, record_id string, concurrent_to array<string>, refers_to string, target_uri string, "
                  "payload_digest string, http_length long, payload binary")
 
 
@@ -43,7 +43,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     A null ``html`` is an empty payload.  Of equal payloads, also empty ones, the page with the
     largest id is stored as a response; the others become revisit records that carry its HTTP
-    header and refer to it.  Line breaks in an address are written as spaces.
+    header and refer to it.  Line breaks in an address are written as spaces.  Rows that repeat a
+    ``page_id``, or have none, are all written; their records share an id.
     """
     page = pages.select("page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ").alias("url"),
                         F.coalesce("html", F.lit("")).alias("html"))
@@ -55,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     request = F.concat(F.lit("GET "), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
-    again = F.col("page_id") != F.col("first_seen")
+    again = ~F.col("page_id").eqNullSafe(F.col("first_seen"))
     capture = _record_id("response", F.col("page_id"))
     common = {"WARC-Date": date, "WARC-Target-URI": F.when(F.col("url") != "", F.col("url"))}
     response = _record(
@@ -68,13 +69,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
                      "WARC-Concurrent-To": capture, "Content-Type": "application/http;msgtype=request"}, request)
     about = _record({"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("page_id")), **common,
                      "WARC-Concurrent-To": capture, "Content-Type": "application/warc-fields"},
-                    F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")))
+                    F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit("\r\n")))
     end = F.lit("\r\n\r\n")
     page.select(F.concat(asked, end, response, end, about, F.lit("\r\n"))).write.option("lineSep", "\r\n").option(
         "compression", "gzip").text(path)
 
 
-def _parse(block: bytes, head: dict[str, str]) -> tuple:
+def _parse(block: bytes, heads: dict[str, list[str]]) -> tuple:
+    head = {key: values[0] for key, values in heads.items()}
     kind = head.get("warc-type", "")
     length = None
     if kind in ("response", "revisit") and block.startswith(b"HTTP/"):
@@ -82,7 +84,7 @@ def _parse(block: bytes, head: dict[str, str]) -> tuple:
         sizes = [x.split(b":", 1)[1].strip() for x in http.split(b"\r\n")[1:] if x.lower().startswith(b"content-length:")]
         length = int(sizes[0]) if sizes and sizes[0].isdigit() else None
     digest = head.get("warc-payload-digest")
-    return (kind, head.get("warc-record-id"), head.get("warc-concurrent-to"), head.get("warc-refers-to"),
+    return (kind, head.get("warc-record-id"), heads.get("warc-concurrent-to", []), head.get("warc-refers-to"),
             head.get("warc-target-uri"), digest and digest.removeprefix("sha1:"), length, block)
 
 
@@ -103,9 +105,9 @@ class _Reader:
                 return None
             if text:
                 key, _, value = text.partition(":")
-                self.head.setdefault(key.strip().lower(), value.strip())
+                self.head.setdefault(key.strip().lower(), []).append(value.strip())
                 return None
-            self.left = int(self.head.get("content-length", 0))
+            self.left = int(self.head.get("content-length", ["0"])[0])
             return self._done() if self.left == 0 else None
         piece = line + b"\n"
         self.block.append(piece[:self.left])
@@ -124,7 +126,7 @@ class _Reader:
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
-    types = {"http_length": pa.int64(), "payload": pa.binary()}
+    types = {"concurrent_to": pa.list_(pa.string()), "http_length": pa.int64(), "payload": pa.binary()}
     pack = lambda rows: pa.RecordBatch.from_arrays(
         [pa.array(c, types.get(n, pa.string())) for n, c in zip(names, zip(*rows))], names)
     reader, rows, held = None, [], 0
@@ -159,23 +161,51 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         _records, RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: the response or revisit record with the requests and
-    metadata records that name it in their concurrent-to header.
+def _capture_links(heads: DataFrame) -> DataFrame:
+    """``record_id, capture_id`` of every request and metadata record that belongs to a capture,
+    directly or through one other record."""
+    named = heads.select("record_id", F.explode("concurrent_to").alias("other")).where("record_id is not null")
+    links = named.union(named.select("other", "record_id")).distinct()
+    is_capture = F.col("record_type").isin("response", "revisit")
+    captures = heads.where(is_capture).select(F.col("record_id").alias("other"), F.col("record_id").alias("capture_id")).distinct()
+    companions = heads.where(~is_capture).select("record_id").distinct()
+    links = links.join(companions, "record_id", "left_semi")
+    near = links.join(captures, "other").select("record_id", "capture_id")
+    through = near.groupBy(F.col("record_id").alias("other")).agg(F.min("capture_id").alias("capture_id"))
+    far = links.join(near, "record_id", "left_anti").join(through, "other").groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+    return near.union(far)
 
-    Returns ``capture_id, response, requests, metadata``.  Companions whose capture is not
-    among the records keep their own row with a null ``response``; captures without
-    companions have null lists.  Companions that name no capture at all share the null id.
+
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """One nested row per capture: the response or revisit record with its requests and metadata.
+
+    Concurrent-to headers link records in both directions, as some archives name the response in
+    the request and others the request in the response; a record may carry several.  A companion
+    may also be linked through another one, such as metadata that names the request; of several
+    captures within reach that way the smallest id counts.  A companion linked directly to several
+    captures appears in each.
+
+    Returns ``capture_id, response, requests, metadata``, the lists sorted by record id; captures
+    without companions have null lists.  Companions without a capture among the records keep a row
+    each, with a null ``response`` and their own id, however many name the same missing record.
+    Other record types are left out.  Captures that share one id each get its companions.
     """
     fields = F.struct("record_type", "record_id", "refers_to", "target_uri", "payload_digest", "http_length", "payload")
     is_capture = F.col("record_type").isin("response", "revisit")
     captures = records.where(is_capture).select(F.col("record_id").alias("capture_id"), fields.alias("response"))
+    # Read several times below, so without the bodies of the captures.
+    heads = stored(records.where(F.col("record_type").isin("response", "revisit", "request", "metadata")).select(
+        "record_type", "record_id", "concurrent_to", "target_uri", F.when(~is_capture, F.col("payload")).alias("payload")), "archive_records")
+    links = stored(_capture_links(heads), "capture_links")
     small = F.struct("record_id", "target_uri", "payload")
-    companions = (records.where(F.col("record_type").isin("request", "metadata"))
-                  .groupBy(F.col("concurrent_to").alias("capture_id"))
-                  .agg(F.collect_list(F.when(F.col("record_type") == "request", small)).alias("requests"),
-                       F.collect_list(F.when(F.col("record_type") == "metadata", small)).alias("metadata")))
-    return captures.join(companions, "capture_id", "full")
+    of_kind = lambda kind: F.when(F.col("record_type") == kind, small)
+    companions = heads.where(~is_capture)
+    placed = companions.join(links, "record_id").groupBy("capture_id").agg(
+        *[F.array_sort(F.collect_list(of_kind(kind))).alias(name) for kind, name in (("request", "requests"), ("metadata", "metadata"))])
+    alone = companions.join(links, "record_id", "left_anti").select(
+        F.col("record_id").alias("capture_id"), F.lit(None).cast(captures.schema["response"].dataType).alias("response"),
+        *[F.array_compact(F.array(of_kind(kind))).alias(name) for kind, name in (("request", "requests"), ("metadata", "metadata"))])
+    return captures.join(placed, "capture_id", "left").unionByName(alone)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,13 +214,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = shared_path(spark, "warc")
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
     captures = assemble_captures(read_archives(spark, path))
-    page_id = F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1).cast("long")
+    page_id = F.nullif(F.regexp_extract(F.col("metadata")[0]["payload"].cast("string"), r"page-id: (-?\d+)", 1), F.lit("")).cast("long")
     stored_body = F.col("response.record_type") == "response"
     seen = stored(captures.select(
         "capture_id", page_id.alias("page_id"),
         F.when(stored_body, F.octet_length("response.payload").cast("long")).otherwise(F.col("response.http_length")).alias("payload_bytes"),
         F.when(stored_body, base32_sha1(F.col("response.payload"))).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"), F.col("response.refers_to").alias("target")), "captures")
-    targets = seen.where("record_type = 'response'").select(F.col("capture_id").alias("target"), F.col("page_id").alias("refers_to"))
+    targets = seen.where("record_type = 'response'").select(F.col("capture_id").alias("target"), F.col("page_id").alias("refers_to")).distinct()
     return seen.join(targets, "target", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -142,6 +142,45 @@ def test_archive_round_trip(spark):
     assert warc.assemble_captures(warc.read_archives(spark, empty)).count() == 0
 
 
+def test_companions_are_linked_both_ways(spark):
+    # Made-up records in the styles of several crawlers.
+    rows = [("response", "a", ["a1", "a2"]), ("request", "a1", []), ("metadata", "a2", []),
+            ("request", "b1", ["b"]), ("revisit", "b", []), ("metadata", "b2", ["b1"]),
+            ("response", "c", None), ("request", "lone", []), ("metadata", None, None), ("metadata", None, []),
+            ("request", "m1", ["missing"]), ("request", "m2", ["missing"]), ("warcinfo", "i", []),
+            ("response", "d", ["both"]), ("response", "e", ["both"]), ("request", "both", [])]
+    records = spark.createDataFrame(rows, "record_type string, record_id string, concurrent_to array<string>").selectExpr(
+        "*", "'' refers_to", "'' target_uri", "'' payload_digest", "0L http_length", "cast(record_id as binary) payload")
+    ids = lambda records: [x.record_id for x in records or []]
+    got = [(r.capture_id, r.response is not None, ids(r.requests), ids(r.metadata)) for r in warc.assemble_captures(records).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("a", True, ["a1"], ["a2"]), ("b", True, ["b1"], ["b2"]), ("c", True, [], []), ("d", True, ["both"], []), ("e", True, ["both"], []),
+        ("lone", False, ["lone"], []), (None, False, [], [None]), (None, False, [], [None]), ("m1", False, ["m1"], []), ("m2", False, ["m2"], [])], key=str)
+
+
+def test_repeated_headers_are_kept(spark):
+    lines = ["WARC/1.0", "WARC-Type: response", "WARC-Record-ID: <r>", "WARC-Concurrent-To: <q>", "WARC-Concurrent-To: <m>", "Content-Length: 2", "", "ok", "", ""]
+    path = shared_path(spark, "warc")
+    spark.createDataFrame([("\r\n".join(lines),)], "value string").write.option("compression", "gzip").text(path)
+    [record] = warc.read_archives(spark, path).collect()
+    assert record.concurrent_to == ["<q>", "<m>"] and bytes(record.payload) == b"ok"
+
+
+def test_archived_pages_match_hashlib(spark):
+    # Made-up pages with repeated rows and a missing id.
+    pages = [(1, "http://h/1", "same"), (2, "http://h/2", "same"), (2, "http://h/2", "same"), (3, None, None), (4, "x", ""), (None, "http://h/5", "é")]
+    folder = shared_path(spark, "pages")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    largest = {}
+    for page, _, html in pages:
+        largest[html or ""] = max((x for x in (largest.get(html or ""), page) if x is not None), default=None)
+    want = []
+    for page, _, html in pages:
+        body, first = (html or "").encode(), largest[html or ""]
+        want.append((page, len(body), base64.b32encode(hashlib.sha1(body).digest()).decode(), *(("response", None) if page == first else ("revisit", first))))
+    assert sorted(map(tuple, warc.archived_pages(spark, folder).collect()), key=str) == sorted(want, key=str)
+
+
 def test_base32(spark):
     got = spark.range(1).select(warc.base32_sha1(F.lit("abc").cast("binary"))).first()[0]
     assert got == base64.b32encode(hashlib.sha1(b"abc").digest()).decode()
