@@ -16,6 +16,7 @@ MIN_BYTES = 100
 CORE = 32
 _BYTE_NAMES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+PARTS = 64
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -74,15 +75,26 @@ def _run_rows(size: int):
     return run
 
 
+def _window_names(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Name of each window and 32 more bits, from the same two parts in reverse order."""
+    half = 1 << (size - 1).bit_length() - 1
+    names = _names(text, half)
+    left, right = names[:len(text) - size + 1], names[size - half:]
+    return _pair(left, right), (_pair(right, left) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _window_rows(size: int):
-    """Names of single windows, for the runs that a document lists."""
+    """Names of single windows, for the runs that a document lists.  Windows with a common core
+    are dealt to ``PARTS`` parts by document, all others to part 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for doc, text, open_runs in zip(b.column("doc_id"), b.column("text"), b.column("open_runs")):
-                at = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in open_runs.as_py()])
-                names = _names(text.as_py(), size)[at]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc.as_py())), pa.array(at), _signed(names)],
-                                                 ["doc_id", "start", "name"])
+                doc, open_runs = doc.as_py(), open_runs.as_py()
+                at = np.concatenate([np.arange(r["start"], r["start"] + r["n"]) for r in open_runs])
+                part = np.repeat([1 + doc % PARTS if r["common"] else 0 for r in open_runs], [r["n"] for r in open_runs]).astype(np.int32)
+                names, more = _window_names(text.as_py(), size)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc)), pa.array(at), _signed(names[at]), pa.array(more[at]), pa.array(part)],
+                                                 ["doc_id", "start", "name", "more", "part"])
     return run
 
 
@@ -105,6 +117,16 @@ def _cut(size: int):
     return run
 
 
+def _common_cores(texts: DataFrame, size: int, share: int = 2000) -> DataFrame:
+    """Cores of over one in ``share`` runs in every 64th text, so at most ``share`` rows.
+
+    They only decide how rows are dealt to tasks, never which bytes are removed."""
+    runs = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0).mapInArrow(_run_rows(size), "doc_id long, start long, n long, core long, run long")
+    counts = stored(runs.groupBy("core").count(), "sampled_cores")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") > max(total // share, 50)).select("core", F.lit(True).alias("common"))
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte covered by a ``min_bytes``-byte string that also starts earlier: in a
     document with a smaller id, or before in the same document.
@@ -122,22 +144,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
        content.  Windows with one core form a run, and a run whose whole text occurs earlier is
        a repeat.  Cores that occur in one distinct run only are unique and drop out.
     3. Runs that share a core but differ are ranked again window by window.
+
+    Runs and windows of very common cores are spread over ``PARTS`` tasks.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     digests = stored(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(False).alias("is_copy"))
     firsts = stored(firsts, "first_texts")
     originals = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
-    # Dealt by core, runs serve both windows below with one shuffle.
-    runs = originals.mapInArrow(_run_rows(min_bytes), "doc_id long, start long, n long, core long, run long").repartition("core")
-    place = Window.partitionBy("core", "run").orderBy("doc_id", "start")
+    # Equal runs of a common core meet in one part.  Dealt by core and part, runs serve both windows below with one shuffle.
+    runs = originals.mapInArrow(_run_rows(min_bytes), "doc_id long, start long, n long, core long, run long").join(
+        F.broadcast(_common_cores(originals, min_bytes)), "core", "left").withColumn("common", F.col("common").isNotNull())
+    runs = runs.withColumn("part", F.when(F.col("common"), F.pmod("run", F.lit(PARTS))).otherwise(0).cast("int")).repartition("core", "part")
+    place = Window.partitionBy("core", "part", "run").orderBy("doc_id", "start")
     ranked = stored(runs.withColumn("copy", F.row_number().over(place) > 1)
-                    .withColumn("distinct_runs", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("core")))
-                    .where("copy or distinct_runs > 1"), "runs")
-    lists = lambda df, name: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias(name))
-    windows = texts.join(lists(ranked.where("not copy"), "open_runs"), "doc_id").mapInArrow(
-        _window_rows(min_bytes), "doc_id long, start long, name long")
-    again = windows.withColumn("place", F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "start"))).where("place > 1")
+                    .withColumn("distinct_runs", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("core", "part")))
+                    .where("copy or common or distinct_runs > 1"), "runs")
+    lists = lambda df, name, *more: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", *more)).alias(name))
+    windows = texts.join(lists(ranked.where("not copy"), "open_runs", "common"), "doc_id").mapInArrow(
+        _window_rows(min_bytes), "doc_id long, start long, name long, more int, part int")
+    first_in = lambda *key: F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "start"))
+    placed = stored(windows.withColumn("place", first_in("name", "more", "part")).where("place > 1 or part > 0"), "placed_windows")
+    # The first windows of the parts are compared once more across parts.
+    across = placed.where("place = 1").withColumn("place", first_in("name", "more")).where("place > 1")
+    again = placed.where("place > 1").unionByName(across)
     # Neighbouring repeated windows become one span, so a document's list stays short.
     order = Window.partitionBy("doc_id").orderBy("start")
     merged = (again.select("doc_id", "start", (F.col("start") - F.row_number().over(order)).alias("island"))

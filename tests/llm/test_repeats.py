@@ -21,8 +21,15 @@ def plain(docs, size):
     return out
 
 
-@pytest.mark.parametrize("size", [40, 100])
-def test_repeats_match_search(spark, size):
+def every_core(texts, size):
+    runs = texts.mapInArrow(repeats._run_rows(size), "doc_id long, start long, n long, core long, run long")
+    return runs.select("core", F.lit(True).alias("common")).distinct()
+
+
+@pytest.mark.parametrize("size, common", [(40, None), (100, None), (100, every_core)])
+def test_repeats_match_search(spark, monkeypatch, size, common):
+    if common:
+        monkeypatch.setattr(repeats, "_common_cores", common)
     # Made-up texts with shared passages, copies, edits and repeating patterns.
     rng = random.Random(size)
     word = lambda: "".join(rng.choice("abcdeé ") for _ in range(rng.randrange(1, 9)))
