@@ -152,20 +152,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, id_col: str = "d
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(False).alias("is_copy"))
     firsts = stored(firsts, "first_texts")
     originals = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
-    # Equal runs of a common core meet in one part.  Dealt by core and part, runs serve both windows below with one shuffle.
+    # Dealt by core and part, runs serve both windows below with one shuffle.
     runs = originals.mapInArrow(_run_rows(min_bytes), "doc_id long, start long, n long, core long, run long").join(
         F.broadcast(_common_cores(originals, min_bytes)), "core", "left").withColumn("common", F.col("common").isNotNull())
-    runs = runs.withColumn("part", F.when(F.col("common"), F.pmod("run", F.lit(PARTS))).otherwise(0).cast("int")).repartition("core", "part")
-    place = Window.partitionBy("core", "part", "run").orderBy("doc_id", "start")
-    ranked = stored(runs.withColumn("copy", F.row_number().over(place) > 1)
+    runs = runs.withColumn("part", F.when(F.col("common"), 1 + F.pmod("doc_id", F.lit(PARTS))).otherwise(0).cast("int")).repartition("core", "part")
+    first_in = lambda *key: F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "start"))
+    placed = stored(runs.withColumn("copy", first_in("core", "part", "run") > 1)
                     .withColumn("distinct_runs", F.sum(F.when(F.col("copy"), 0).otherwise(1)).over(Window.partitionBy("core", "part")))
                     .where("copy or common or distinct_runs > 1"), "runs")
+    # The first runs of the parts are compared once more across parts.
+    openers = placed.where("common and not copy").withColumn("copy", first_in("core", "run") > 1)
+    ranked = placed.where("copy or not common").unionByName(openers)
     lists = lambda df, name, *more: df.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", *more)).alias(name))
     windows = texts.join(lists(ranked.where("not copy"), "open_runs", "common"), "doc_id").mapInArrow(
         _window_rows(min_bytes), "doc_id long, start long, name long, more int, part int")
-    first_in = lambda *key: F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "start"))
     placed = stored(windows.withColumn("place", first_in("name", "more", "part")).where("place > 1 or part > 0"), "placed_windows")
-    # The first windows of the parts are compared once more across parts.
     across = placed.where("place = 1").withColumn("place", first_in("name", "more")).where("place > 1")
     again = placed.where("place > 1").unionByName(across)
     # Neighbouring repeated windows become one span, so a document's list stays short.
