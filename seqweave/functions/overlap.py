@@ -1,44 +1,60 @@
-"""Ungapped overlap of a read pair (mate 2 already reverse-complemented) and the
-consensus of the overlapping part; a small helper used inside Arrow batches."""
+"""Overlap of read pairs (mate 2 already reverse-complemented) and the consensus of the
+overlapping part; a small helper used inside Arrow batches."""
 
 from __future__ import annotations
 
 import numpy as np
 
-MATCH, MISMATCH = 5, 4
+from .banded import align_batch, encode
+
+MATCH, MISMATCH, GAP_OPEN, GAP_EXTEND = 5, 4, 2, 17
 MIN_SCORE = 50
 MAX_ERRORS = 70
 RUNNER_UP = 0.9
+NO_QUALITY = "5"
+
+
+def overlap_scores(s1: str, s2: str) -> np.ndarray:
+    """Ungapped score of ``s2`` laid over the end of ``s1``, for every offset in ``s1``."""
+    a, b = encode(s1), encode(s2)
+    scores = np.zeros(len(a), np.int64)
+    for off in range(len(a)):
+        x, y = a[off:off + len(b)], b[:len(a) - off]
+        scores[off] = np.where((x == 4) | (y == 4), -1, np.where(x == y, MATCH, -MISMATCH)).sum()
+    return scores
+
 
+def _refusal(hit: dict | None, s1: str, s2: str) -> str | None:
+    """Why a pair can't be merged where its best local alignment lies, or None."""
+    if hit is None or hit["score"] < MIN_SCORE:
+        return "low_score"
+    offset = hit["r_beg"] - hit["q_beg"]
+    if offset < 0:
+        return "overhang_left"
+    if len(s1) - hit["r_end"] > len(s2) - hit["q_end"]:
+        return "overhang_right"
+    if hit["runner_up"] >= RUNNER_UP * hit["score"]:
+        return "ambiguous"
+    if "I" in hit["cigar"] or "D" in hit["cigar"]:
+        return "gapped"
+    scores = overlap_scores(s1, s2)
+    best = int(scores.argmax())
+    top = scores[best]
+    if top < MIN_SCORE or best != offset:
+        return "inconsistent"
+    scores[best] = 0
+    other = int(scores.argmax())
+    # A shorter overlap is judged as if the bases that it leaves out had matched.
+    shorter = max(other - best, 0)
+    if scores[other] >= (MIN_SCORE if shorter else 1) and scores[other] + MATCH * shorter >= RUNNER_UP * top:
+        return "tandem"
+    return None
 
-def merge_pair(s1: str, q1: str, s2: str, q2: str):
-    """(status, seq, qual, offset): status is merged or the reason for refusing."""
-    a = np.frombuffer(s1.encode(), dtype=np.uint8)
-    b = np.frombuffer(s2.encode(), dtype=np.uint8)
-    n1, n2 = len(a), len(b)
-    scores = []
-    for off in range(0, n1):
-        ov = min(n1 - off, n2)
-        x, y = a[off:off + ov], b[:ov]
-        known = (x != 78) & (y != 78)
-        m = int(((x == y) & known).sum())
-        mm = int(((x != y) & known).sum())
-        scores.append(MATCH * m - MISMATCH * mm)
-    if not scores:
-        return "low_score", None, None, None
-    order = np.argsort(scores)[::-1]
-    best, off = scores[order[0]], int(order[0])
-    if best < MIN_SCORE:
-        return "low_score", None, None, off
-    if len(order) > 1 and scores[order[1]] >= RUNNER_UP * best:
-        return "ambiguous", None, None, off
-    if n2 < n1 - off:
-        return "overhang_right", None, None, off
-    qa = np.frombuffer(q1.encode(), dtype=np.uint8).astype(np.int32) - 33
-    qb = np.frombuffer(q2.encode(), dtype=np.uint8).astype(np.int32) - 33
+
+def _consensus(s1: str, q1: str, s2: str, q2: str, off: int):
+    n = len(s1) - off
     seq, qual, err = list(s1[:off]), list(q1[:off]), 0.0
-    for i in range(n1 - off):
-        c1, c2, v1, v2 = s1[off + i], s2[i], int(qa[off + i]), int(qb[i])
+    for c1, c2, v1, v2 in zip(s1[off:], s2, (ord(x) - 33 for x in q1[off:]), (ord(x) - 33 for x in q2)):
         if c1 == "N" or c2 == "N":
             c, v = (c2, v2) if c1 == "N" else (c1, v1)
         elif c1 == c2:
@@ -49,8 +65,27 @@ def merge_pair(s1: str, q1: str, s2: str, q2: str):
             err += low if low >= 3 else 0.5
         seq.append(c)
         qual.append(chr(max(v, 2) + 33))
-    if err > MAX_ERRORS:
-        return "too_many_errors", None, None, off
-    seq.extend(s2[n1 - off:])
-    qual.extend(q2[n1 - off:])
-    return "merged", "".join(seq), "".join(qual), off
+    return "".join(seq) + s2[n:], "".join(qual) + q2[n:], int(err)
+
+
+def merge_pairs(s1: list[str], q1: list[str | None], s2: list[str], q2: list[str | None]) -> list[tuple]:
+    """(status, seq, qual, offset) of each pair: status is merged or the reason for refusing.
+
+    The best local alignment of the mates, gaps allowed, must be the best ungapped overlap of
+    the end of mate 1 with the start of mate 2.  Reasons, in this order: ``low_score``;
+    ``overhang_left`` and ``overhang_right``, where a mate runs past the other's far end;
+    ``ambiguous``, a second place nearly as good; ``gapped``; ``inconsistent``, the best overlap
+    lies elsewhere; ``tandem``, an overlap of another length fits nearly as well; and
+    ``too_many_errors``.  Missing qualities count as 20."""
+    hits = align_batch(s2, s1, [-len(x) for x in s2], [len(x) for x in s1], MATCH, MISMATCH, GAP_OPEN, GAP_EXTEND, 0, 0)
+    out = []
+    for hit, a, qa, b, qb in zip(hits, s1, q1, s2, q2):
+        offset = hit and hit["r_beg"] - hit["q_beg"]
+        status, seq, qual = _refusal(hit, a, b), None, None
+        if status is None:
+            seq, qual, errors = _consensus(a, qa or NO_QUALITY * len(a), b, qb or NO_QUALITY * len(b), offset)
+            status = "merged"
+            if errors > MAX_ERRORS:
+                status, seq, qual = "too_many_errors", None, None
+        out.append((status, seq, qual, offset))
+    return out

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import cigar as C
+from ..session import cut_lineage
 from ..sources.sam import tag_int
 from .alignments import UNMAPPED, bit
 
@@ -42,6 +43,7 @@ def select_contigs_on_exons(ctg_records: DataFrame, exons: DataFrame, min_ovlp:
 
 NO_HIT = 255
 MAX_CONTIG_COST = 5
+MAX_INCONSISTENT = 0.33
 
 
 def exon_hits(records: DataFrame, headers_typed: DataFrame) -> DataFrame:
@@ -87,7 +89,40 @@ def perfect_alleles(hits: DataFrame) -> DataFrame:
         "disagreeing", F.coalesce("disagreeing", F.array().cast("array<string>")))
 
 
-def call_genotypes(hits: DataFrame, max_delta: int = 1) -> DataFrame:
+def consistent_hits(hits: DataFrame, max_inconsistent: float) -> DataFrame:
+    """Hits of perfect alleles (:func:`perfect_alleles`) on the contigs that agree with them.
+
+    A contig with hits on primary exons agrees when a perfect allele has an error-free one there.
+    Genes where the others hold ``max_inconsistent`` or more of the bases aligned to primary
+    exons are left out: their sample isn't explained by perfect alleles."""
+    prim = primary_exons(hits)
+    perfect = perfect_alleles(hits).select("sample", "gene", "allele", F.lit(True).alias("perfect"))
+    on_primary = hits.join(prim, ["sample", "gene", "exon"]).join(perfect, ["sample", "gene", "allele"], "left")
+    agrees = F.max((F.coalesce("perfect", F.lit(False)) & F.col("error_free")).cast("int"))
+    contigs = on_primary.groupBy("sample", "gene", "contig", "exon").agg(F.max("aligned").alias("aligned"), agrees.alias("agrees")) \
+        .groupBy("sample", "gene", "contig").agg(F.sum("aligned").alias("aligned"), F.max("agrees").alias("agrees"))
+    gene = Window.partitionBy("sample", "gene")
+    against = F.sum(F.when(F.col("agrees") == 0, F.col("aligned")).otherwise(0)).over(gene) / F.sum("aligned").over(gene)
+    contigs = contigs.withColumn("against", against)
+    explained = contigs.where(F.col("against") < max_inconsistent).select("sample", "gene").distinct()
+    return hits.join(perfect.drop("perfect"), ["sample", "gene", "allele"], "left_semi").join(explained, ["sample", "gene"], "left_semi") \
+        .join(contigs.where("agrees = 0"), ["sample", "gene", "contig"], "left_anti")
+
+
+def choose_genotypes(hits: DataFrame, max_delta: int = 1, max_inconsistent: float = MAX_INCONSISTENT) -> DataFrame:
+    """:func:`call_genotypes` over all hits and again over :func:`consistent_hits`; a gene takes
+    the second result where its best pair costs less on the primary exons, or as much there and
+    less in total."""
+    keys = ["sample", "gene"]
+    prim = cut_lineage(primary_exons(hits))
+    first = cut_lineage(call_genotypes(hits, max_delta, prim))
+    again = cut_lineage(call_genotypes(cut_lineage(consistent_hits(hits, max_inconsistent)), max_delta, prim))
+    cost = lambda calls, name: calls.groupBy(*keys).agg(F.min(F.struct("primary_cost", "total_cost")).alias(name))
+    cheaper = cost(first, "one").join(cost(again, "two"), keys).where("two < one").select(*keys)
+    return first.join(cheaper, keys, "left_anti").unionByName(again.join(cheaper, keys, "left_semi"))
+
+
+def call_genotypes(hits: DataFrame, max_delta: int = 1, primary: DataFrame | None = None) -> DataFrame:
     """Allele pairs that best explain the sample's contigs per gene.
 
     Cost of an allele on a contig: the sum over the exons seen on that contig of its least
@@ -96,8 +131,9 @@ def call_genotypes(hits: DataFrame, max_delta: int = 1) -> DataFrame:
     (allele1 <= allele2, a theta self-join within sample and gene) costs the sum over contigs
     of its cheaper allele, first on the primary exons, then on all exons; two different
     alleles pay 255 more when one of them is cheaper on every contig.  Pairs within
-    ``max_delta`` of the best total are returned with their rank."""
-    prim = primary_exons(hits).withColumn("is_primary", F.lit(True))
+    ``max_delta`` of the best total are returned with their rank.  ``primary`` replaces the
+    primary exons that the hits themselves suggest."""
+    prim = (primary_exons(hits) if primary is None else primary).withColumn("is_primary", F.lit(True))
     h = hits.join(prim, ["sample", "gene", "exon"], "left").withColumn("is_primary", F.coalesce("is_primary", F.lit(False)))
     best = h.groupBy("sample", "gene", "allele", "contig", "exon", "is_primary").agg(F.min("cost").alias("cost"))
     cstat = h.groupBy("sample", "gene", "contig").agg(F.min("cost").alias("best"), F.max("aligned").alias("match"))

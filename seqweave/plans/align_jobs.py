@@ -313,7 +313,7 @@ def backtrack_insert_model(spark: SparkSession, root: str) -> DataFrame:
     reads, tiles, kmers, budget = _backtrack_inputs(spark, root)
     picked = B.pick_hit(cut_lineage(B.bounded_hits(reads, tiles, kmers, budget)), reads, budget)
     pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
-    return B.insert_model(picked, reads, pairs)
+    return B.insert_model(picked, reads, pairs, _genome_lengths(spark, root))
 
 
 def align_backtrack_single(spark: SparkSession, root: str) -> DataFrame:
@@ -500,7 +500,7 @@ def backtrack_pair_hits(spark: SparkSession, root: str) -> DataFrame:
     hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
     picked = cut_lineage(B.pick_hit(hits, reads, budget))
     pairs = R.mate_file_pairs(I.manifest_latest(spark, root))
-    model = cut_lineage(B.insert_model(picked, reads, pairs))
+    model = cut_lineage(B.insert_model(picked, reads, pairs, _genome_lengths(spark, root)))
     return B.pair_hits(hits, picked, reads, pairs, model)
 
 
@@ -576,7 +576,7 @@ def _backtrack_pairs(reads: DataFrame, pairs: DataFrame, tiles: DataFrame, kmers
     from ..operators import backtrack as B
     hits = cut_lineage(B.bounded_hits(reads, tiles, kmers, budget))
     picked = cut_lineage(B.pick_hit(hits, reads, budget))
-    model = cut_lineage(B.insert_model(picked, reads, pairs))
+    model = cut_lineage(B.insert_model(picked, reads, pairs, lengths))
     best = cut_lineage(B.pair_hits(hits, picked, reads, pairs, model))
     return picked, best, cut_lineage(B.rescue_mates(hits, picked, best, reads, model, tiles, lengths))
 

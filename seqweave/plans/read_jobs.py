@@ -134,15 +134,14 @@ def qual_to_fastq(spark: SparkSession, root: str, rejects_out: str | None = None
 def merge_overlapping_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Read pairs of the mate files fused into one read where the mates overlap (mate 2
     reverse-complemented), with consensus bases and qualities; otherwise the reason the
-    merge was refused (low_score, ambiguous, overhang_right, too_many_errors)."""
+    merge was refused (:func:`~seqweave.functions.overlap.merge_pairs`)."""
     from ..functions.dna import reverse_complement
-    from ..functions.overlap import merge_pair
+    from ..functions.overlap import merge_pairs
     from ..session import spread
 
     @pandas_udf("status string, seq string, qual string, offset int")
     def merge(s1: pd.Series, q1: pd.Series, s2: pd.Series, q2: pd.Series) -> pd.DataFrame:
-        rows = [merge_pair(a, b, c, d) for a, b, c, d in zip(s1, q1, s2, q2)]
-        return pd.DataFrame(rows, columns=["status", "seq", "qual", "offset"])
+        return pd.DataFrame(merge_pairs(list(s1), list(q1), list(s2), list(q2)), columns=["status", "seq", "qual", "offset"])
 
     latest = I.manifest_latest(spark, root)
     reads = R.normalize_reads(I.reads_with_delivery(spark, root))

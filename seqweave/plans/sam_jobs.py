@@ -205,7 +205,7 @@ def perfect_alleles(spark: SparkSession, root: str) -> DataFrame:
 
 def call_hla_genotypes(spark: SparkSession, root: str) -> DataFrame:
     """Best allele pairs per sample and gene from exon hit costs."""
-    return H.call_genotypes(_exon_hits(spark, root))
+    return H.choose_genotypes(cut_lineage(_exon_hits(spark, root)))
 
 
 def hla_typing(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +214,7 @@ def hla_typing(spark: SparkSession, root: str) -> DataFrame:
     chosen = select_contigs_on_exons(spark, root).select(
         H.sample_of_path().alias("sample"), F.col("qname").alias("contig"))
     hits = _exon_hits(spark, root).join(chosen, ["sample", "contig"], "left_semi")
-    return H.call_genotypes(hits)
+    return H.choose_genotypes(cut_lineage(hits))
 
 
 def _alt_adjusted(every: DataFrame, spark: SparkSession, root: str):

@@ -178,5 +178,6 @@ def test_read_groups_without_pairs_have_a_failed_model(spark):
     picked = spark.createDataFrame([("a", 1, "c", False, 5, 1, 0, 37)], KEY + "contig string, is_rev boolean, pos int, x0 int, x1 int, mapq int")
     reads = spark.createDataFrame([("a", 1, "ACGT")], KEY + "seq string")
     pairs = spark.createDataFrame([("a", "b", "rg1"), ("c", "d", "unread")], "r1_path string, r2_path string, read_group string")
-    [row] = backtrack.insert_model(picked, reads, pairs).collect()
+    lengths = spark.createDataFrame([("c", 1000)], "contig string, clen int")
+    [row] = backtrack.insert_model(picked, reads, pairs, lengths).collect()
     assert (row.read_group, row.n, row.p50, row.failed) == ("rg1", 0, None, True)

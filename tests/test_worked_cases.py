@@ -93,7 +93,8 @@ def test_genotype_prefers_the_pair_that_explains_each_contig(spark):
 
 
 def test_merge_overlapping_pair():
-    from seqweave.functions.overlap import merge_pair
+    from seqweave.functions.overlap import merge_pairs
+    merge_pair = lambda *pair: merge_pairs(*([x] for x in pair))[0]
     frag = "ACGTTGCAAGCTTACGGATCCATGCAAGGTTCAGTCCGATAGGCTTACGATCGGATACCATGACGTACG"  # made-up fragment
     r1, r2c = frag[:50], frag[20:]
     status, seq, qual, off = merge_pair(r1, "I" * 50, r2c, "5" * len(r2c))
