@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from seqweave.functions.dna import explode_kmers
 from seqweave.operators import mem, seeds
 
 
@@ -61,3 +62,13 @@ def test_regions_that_repeat_a_better_one_go(spark):
     wanted = {x[2] for x in rows if not any(beaten(x, y) for y in rows)}
     table = spark.createDataFrame(rows, "path string, read_id long, chain_id long, contig string, is_rev boolean, qb int, qe int, rb int, re int, score int")
     assert {r.chain_id for r in mem.dedup_regions(table).collect()} == wanted and len(wanted) < 300
+
+
+def test_kmers_equal_a_plain_scan(spark):
+    random.seed(5)
+    seqs = ["".join(random.choice("ACGTACGTN") for _ in range(n)) for n in (40, 3, 19, 0, 25)] + ["ACGT" * 2000]
+    rows = spark.createDataFrame(list(enumerate(seqs)), "id int, seq string")
+    for k in (4, 12):
+        want = [(i, a, int(s[a:a + k].translate(str.maketrans("ACGT", "0123")), 4)) for i, s in enumerate(seqs)
+                for a in range(len(s) - k + 1) if "N" not in s[a:a + k]]
+        assert sorted(tuple(r) for r in explode_kmers(rows, k, ["id"]).collect()) == want
