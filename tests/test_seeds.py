@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from seqweave.functions.dna import explode_kmers
+from seqweave.operators import genome as genomes
 from seqweave.operators import mem, seeds
 
 
@@ -72,3 +73,23 @@ def test_kmers_equal_a_plain_scan(spark):
         want = [(i, a, int(s[a:a + k].translate(str.maketrans("ACGT", "0123")), 4)) for i, s in enumerate(seqs)
                 for a in range(len(s) - k + 1) if "N" not in s[a:a + k]]
         assert sorted(tuple(r) for r in explode_kmers(rows, k, ["id"]).collect()) == want
+
+
+def test_matches_from_the_text_equal_those_of_all_kmers(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("ACGT", k=n))
+    turn = lambda s: s[::-1].translate(str.maketrans("ACGT", "TGCA"))
+    unit = letters(31)
+    main = letters(4080) + unit * 9 + "NNR" + letters(9000) + unit + letters(60)
+    texts = {"main": main, "short": main[4000:4300] + letters(20)}
+    tiles = spark.createDataFrame([("ref", c, i, t, t * genomes.TILE, s[t * genomes.TILE:(t + 1) * genomes.TILE + genomes.OVERLAP])
+                                   for i, (c, s) in enumerate(texts.items()) for t in range(-(-len(s) // genomes.TILE))],
+                                  "path string, contig string, corder int, tile long, tstart int, seq string")
+    cut = [(a, a + n) for a, n in ((0, 90), (4050, 120), (4090, 19), (4090, 18), (8180, 60), (len(main) - 70, 70), (3900, 9000))]
+    reads = [main[a:b] for a, b in cut] + [turn(main[a:b]) for a, b in cut]
+    reads += [r[:40] + "N" + r[41:] for r in reads[:2]] + [letters(30) + main[:50], main[-50:].lower() + letters(30), "", None, "AT" * 20]
+    table = spark.createDataFrame([("f", i, s) for i, s in enumerate(reads)], "path string, read_id long, seq string")
+    rows = lambda m: sorted(tuple(r) for r in m.collect())
+    for k in (15, 17, 19):
+        wanted = rows(seeds.exact_matches(seeds.read_kmers(table, k), genomes.kmer_positions(tiles, k), k))
+        assert rows(seeds.text_matches(table, tiles, k)) == wanted and len(wanted) > 50
