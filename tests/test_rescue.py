@@ -60,3 +60,17 @@ def test_mates_without_seeds_are_placed(spark, contig, pairs, records, k):
         clip = int(b.cigar.split("S")[0]) if "S" in b.cigar[:3] else 0
         assert (a.pos, b.pos - clip, a.flag, b.flag) == (one, two, 99, 147)
         assert a.tlen == -b.tlen and b.mapq > 0
+
+
+def test_rescued_short_reads_are_aligned_once(spark, contig, pairs):
+    reads, starts = pairs
+    genome = tables(spark, contig, 12)
+    reads = reads.withColumn("library", F.col("read_group"))
+    at = spark.createDataFrame([(f"f{mate}", i, "main", mate == 2, place[mate - 1], 37) for i, place in enumerate(starts) for mate in (1, 2) if i < 30 or mate == 1],
+                               "path string, read_id long, contig string, is_rev boolean, pos int, mapq int")
+    hits = at.withColumn("n_mm", F.lit(0)).withColumn("n_gap", F.lit(0))
+    best = at.where("path = 'f1' and read_id < 30").select(F.col("path").alias("r1_path"), "read_id")
+    model = spark.createDataFrame([("rg", 300.0, 10.0, False)], "read_group string, mean double, std double, failed boolean")
+    found = backtrack.rescue_mates(hits, at, best, reads, model, genome.tiles, genome.lengths)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.path, r.read_id) for r in found.collect()} == {("f2", i) for i in (30, 31, 32)}
