@@ -17,11 +17,13 @@ NO_QUALITY = "5"
 def overlap_scores(s1: str, s2: str) -> np.ndarray:
     """Ungapped score of ``s2`` laid over the end of ``s1``, for every offset in ``s1``."""
     a, b = encode(s1), encode(s2)
-    scores = np.zeros(len(a), np.int64)
-    for off in range(len(a)):
-        x, y = a[off:off + len(b)], b[:len(a) - off]
-        scores[off] = np.where((x == 4) | (y == 4), -1, np.where(x == y, MATCH, -MISMATCH)).sum()
-    return scores
+    if not len(a) or not len(b):
+        return np.zeros(len(a), np.int64)
+    pairs = lambda x, y: np.correlate(x.astype(float), y.astype(float), "full")[len(b) - 1:]
+    equal = sum(pairs(a == base, b == base) for base in range(4))
+    known = pairs(a < 4, b < 4)
+    both = np.minimum(len(b), len(a) - np.arange(len(a)))
+    return np.rint(MATCH * equal - MISMATCH * (known - equal) - (both - known)).astype(np.int64)
 
 
 def _refusal(hit: dict | None, s1: str, s2: str) -> str | None:
@@ -52,20 +54,17 @@ def _refusal(hit: dict | None, s1: str, s2: str) -> str | None:
 
 
 def _consensus(s1: str, q1: str, s2: str, q2: str, off: int):
-    n = len(s1) - off
-    seq, qual, err = list(s1[:off]), list(q1[:off]), 0.0
-    for c1, c2, v1, v2 in zip(s1[off:], s2, (ord(x) - 33 for x in q1[off:]), (ord(x) - 33 for x in q2)):
-        if c1 == "N" or c2 == "N":
-            c, v = (c2, v2) if c1 == "N" else (c1, v1)
-        elif c1 == c2:
-            c, v = c1, max(v1, v2)
-        else:
-            c, v = (c1, v1 - v2) if v1 > v2 else (c2, v2 - v1)
-            low = min(v1, v2)
-            err += low if low >= 3 else 0.5
-        seq.append(c)
-        qual.append(chr(max(v, 2) + 33))
-    return "".join(seq) + s2[n:], "".join(qual) + q2[n:], int(err)
+    n = min(len(s1) - off, len(s2), len(q1) - off, len(q2))
+    c1, v1, c2, v2 = (np.frombuffer(x.encode("latin-1"), np.uint8).astype(np.int16) for x in (s1[off:off + n], q1[off:off + n], s2[:n], q2[:n]))
+    known = (c1 != ord("N")) & (c2 != ord("N"))
+    differ = known & (c1 != c2)
+    first = np.where(known, v1 > v2, c1 != ord("N"))
+    low = np.minimum(v1, v2)[differ] - 33
+    errors = np.where(low >= 3, low, 0.5).sum()
+    v = np.where(differ, np.abs(v1 - v2) + 33, np.where(known, np.maximum(v1, v2), np.where(first, v1, v2)))
+    text = lambda x: x.astype(np.uint8).tobytes().decode("latin-1")
+    cut = len(s1) - off
+    return s1[:off] + text(np.where(first, c1, c2)) + s2[cut:], q1[:off] + text(np.maximum(v, 2 + 33)) + q2[cut:], int(errors)
 
 
 def merge_pairs(s1: list[str], q1: list[str | None], s2: list[str], q2: list[str | None]) -> list[tuple]:

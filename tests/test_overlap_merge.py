@@ -1,10 +1,11 @@
 """Each reason for refusing to merge a read pair, on made-up fragments."""
 
 import random
+import tracemalloc
 
 import pytest
 
-from seqweave.functions.overlap import merge_pairs
+from seqweave.functions.overlap import MATCH, MISMATCH, merge_pairs, overlap_scores
 
 RNG = random.Random(5)
 DNA = "".join(RNG.choice("ACGT") for _ in range(600))
@@ -44,3 +45,19 @@ def test_batch_with_empty_reads_and_missing_qualities():
     got = merge_pairs(["", DNA[:50], DNA[:50]], [None] * 3, [DNA[:50], "", DNA[20:70]], [None] * 3)
     assert [x[0] for x in got] == ["low_score", "low_score", "merged"]
     assert got[2][1:3] == (DNA[:70], "5" * 70)
+
+
+def test_overlap_scores_equal_a_count_of_bases():
+    rng = random.Random(3)
+    one, two = ("".join(rng.choices("ACGTN", k=n)) for n in (60, 35))
+    score = lambda a, b: -1 if "N" in (a, b) else MATCH if a == b else -MISMATCH
+    assert overlap_scores(one, two).tolist() == [sum(map(score, one[i:], two)) for i in range(60)]
+
+
+def test_matrices_of_short_reads_stay_small():
+    one, two = [DNA[:100]] * 200, [DNA[60:160]] * 200
+    tracemalloc.start()
+    merge_pairs(one, [None] * 200, two, [None] * 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * 200 * 100 * 224  # bytes, pairs, rows and diagonals
