@@ -83,8 +83,7 @@ def read_prep_report(spark: SparkSession, root: str, q: int = 20) -> DataFrame:
     reads, rejects = I.fastq_records(spark, root)
     latest = I.manifest_latest(spark, root)
     rd = reads.join(latest.select("path", "quality_offset"), "path")
-    trim = R.trim_read_ends(rd, q).select("path", "read_id", "clip_len")
-    per = rd.join(trim, ["path", "read_id"]).groupBy("path").agg(
+    per = R.trim_read_ends(rd, q, carry=("comment", "seq")).groupBy("path").agg(
         F.count(F.lit(1)).alias("reads"),
         F.sum(F.when(R.casava_filtered(), 1).otherwise(0)).alias("filtered"),
         F.sum(F.length("seq")).alias("bases"), F.sum("clip_len").alias("trimmed_bases"))
